@@ -222,7 +222,11 @@ def jsonl_validate(spark: SparkSession, folder: str) -> DataFrame:
         F.when(F.col("is_valid"), F.col("raw_data")).alias("raw_data"),
         F.when(~F.col("is_valid"), F.col("raw")).alias("raw"),
     ).write.partitionBy("is_valid").parquet(out)
-    return spark.read.parquet(out).select("feed", "line_id", "file_id", "line_no", "is_valid")
+    stored = spark.read.schema(
+        "feed string, line_id bigint, file_id bigint, line_no int, raw_data variant, raw string, "
+        "is_valid boolean"
+    ).parquet(out)
+    return stored.select("feed", "line_id", "file_id", "line_no", "is_valid")
 
 
 # Jobs that write tables ----------------------------------------------------
