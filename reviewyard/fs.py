@@ -35,13 +35,6 @@ def rename(spark: SparkSession, src: str, dst: str) -> None:
         raise RuntimeError(f"could not move {src} to {dst}")
 
 
-def delete(spark: SparkSession, path: str) -> None:
-    """Remove a folder this package created earlier in the same run."""
-    fs, hpath = _fs(spark, path)
-    if fs.exists(hpath):
-        fs.delete(hpath, True)
-
-
 def list_dirs(spark: SparkSession, path: str, prefix: str = "") -> list[str]:
     """Names of sub-folders of ``path`` starting with ``prefix``, sorted."""
     fs, hpath = _fs(spark, path)

@@ -151,9 +151,19 @@ class RawTable:
         self.spark = spark
         self.root = root.rstrip("/")
         self.name = name
-        self.path = f"{self.root}/{name}"
+        self.base = f"{self.root}/{name}"
         self.staging = f"{self.root}/_staging/{name}"
 
+    @property
+    def generation(self) -> int:
+        """Replacing the table starts a new generation; readers see only the newest."""
+        found = fs.list_dirs(self.spark, self.base, "gen-")
+        return int(found[-1][len("gen-"):]) if found else 1
+
+    @property
+    def path(self) -> str:
+        return f"{self.base}/gen-{self.generation:06d}"
+
     # Reading -----------------------------------------------------------
     def _loads(self) -> list[str]:
         return fs.list_dirs(self.spark, self.path, "load-")
@@ -238,7 +248,9 @@ class RawTable:
         return self.spark.read.schema(LEDGER_SCHEMA).parquet(f"{target}/files")
 
     def replace(self) -> None:
-        """Empty the table and forget its ledger, keeping the declared schema."""
-        fs.delete(self.spark, self.path)
-        fs.delete(self.spark, self.staging)
-        fs.mkdirs(self.spark, self.path)
+        """Empty the table and forget its ledger, keeping the declared schema.
+
+        A new, empty generation becomes current; earlier rows and ledger
+        entries are no longer read.
+        """
+        fs.mkdirs(self.spark, f"{self.base}/gen-{self.generation + 1:06d}")

@@ -9,7 +9,7 @@ layers as tables.
 from __future__ import annotations
 
 import datetime as dt
-from functools import cached_property
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -93,11 +93,28 @@ class Warehouse:
     def path(self, layer: str, name: str) -> str:
         return f"{self.root}/{layer}/{name}"
 
+    def _versions(self, layer: str, name: str) -> list[str]:
+        base = self.path(layer, name)
+        return [v for v in fs.list_dirs(self.spark, base, "v-")
+                if fs.exists(self.spark, f"{base}/{v}/_SUCCESS")]
+
+    def write_table(self, layer: str, name: str, df: DataFrame) -> None:
+        """Store a new version of a table; the newest complete version is the table.
+
+        Earlier versions stay on storage, so a reader never sees a half-written
+        table and nothing is deleted.
+        """
+        version = len(fs.list_dirs(self.spark, self.path(layer, name), "v-")) + 1
+        df.write.mode("error").parquet(f"{self.path(layer, name)}/v-{version:06d}-{uuid.uuid4().hex[:8]}")
+
     def table(self, layer: str, name: str) -> DataFrame:
         if layer == "bronze":
             feed = next(f for f, n in RAW_NAMES.items() if n == name)
             return self.raw[feed].table()
-        return self.spark.read.parquet(self.path(layer, name))
+        found = self._versions(layer, name)
+        if not found:
+            raise FileNotFoundError(f"table {layer}.{name} has not been built")
+        return self.spark.read.parquet(f"{self.path(layer, name)}/{found[-1]}")
 
     # Loading -----------------------------------------------------------
     def load_raw(self, landing: Landing, loaded_at: dt.datetime | None = None,
@@ -113,16 +130,19 @@ class Warehouse:
             out = out.unionByName(part)
         return out
 
+    DOWNSTREAM = {"business": ["dim_business"], "users": ["dim_user"], "reviews": ["fact_review"]}
+
     def replace_raw(self, feed: str) -> None:
-        """Empty a raw table and its ledger, and reset the tables and checkpoints built from it."""
+        """Empty a raw table and its ledger, and reset the tables and checkpoints built from it.
+
+        Silver and gold tables get an empty new version; streams keep their
+        sinks and checkpoints per raw generation, so they start afresh too.
+        """
         self.raw[feed].replace()
-        downstream = {"business": ["dim_business"], "users": ["dim_user"], "reviews": ["fact_review"]}
-        fs.delete(self.spark, self.path("silver", SILVER_NAMES[feed]))
-        for name in downstream[feed]:
-            fs.delete(self.spark, self.path("gold", name))
-        fs.delete(self.spark, self.path("_checkpoints", SILVER_NAMES[feed]))
-        for name in downstream[feed]:
-            fs.delete(self.spark, self.path("_checkpoints", name))
+        self.build_silver(feeds=(feed,))
+        names = [n for n in self.DOWNSTREAM[feed] if self._versions("gold", n)]
+        if names:
+            self.build_gold(names=tuple(names))
 
     def ledger(self) -> DataFrame:
         parts = [self.raw[feed].ledger() for feed in FEEDS]
@@ -133,7 +153,7 @@ class Warehouse:
         """Rebuild silver tables from all raw rows."""
         for feed in feeds:
             typed = silver.SILVER_BY_FEED[feed](self.raw[feed].rows())
-            typed.write.mode("overwrite").parquet(self.path("silver", SILVER_NAMES[feed]))
+            self.write_table("silver", SILVER_NAMES[feed], typed)
 
     def build_gold(self, as_of: dt.date | str = DEFAULT_AS_OF, names=tuple(GOLD)) -> None:
         """Rebuild gold tables from silver; ``dim_user`` is computed as of ``as_of``."""
@@ -144,20 +164,18 @@ class Warehouse:
             "fact_review": lambda: gold.fact_review(self.table("silver", "review")),
         }
         for name in names:
-            builders[name]().write.mode("overwrite").parquet(self.path("gold", name))
+            self.write_table("gold", name, builders[name]())
 
     def build_dim_user(self, as_of: dt.date | str) -> DataFrame:
         """Replace the whole user dimension with one computed as of ``as_of``.
 
-        The new table is written to a fresh folder and then swapped in, so
-        no row of an earlier as-of date survives and readers never see a mix.
+        The new table is a new version: no row of an earlier as-of date is
+        read, and readers never see a mix of two dates.
         """
-        final = self.path("gold", "dim_user")
-        fresh = f"{final}.next"
-        fs.delete(self.spark, fresh)
-        gold.dim_user(self.table("silver", "user"), as_of).write.mode("overwrite").parquet(fresh)
-        fs.delete(self.spark, final)
-        fs.rename(self.spark, fresh, final)
+        return self.rebuild_dim_user(self.table("silver", "user"), as_of)
+
+    def rebuild_dim_user(self, silver_user: DataFrame, as_of: dt.date | str) -> DataFrame:
+        self.write_table("gold", "dim_user", gold.dim_user(silver_user, as_of))
         return self.table("gold", "dim_user")
 
     def row_counts(self, tables: list[tuple[str, str]]) -> DataFrame:

@@ -27,7 +27,9 @@ from reviewyard.plans import reports
 from reviewyard.plans.build import LayerPlans, Warehouse
 from reviewyard.session import configure_session, work_root
 from reviewyard.sources.landing import landing_list as list_landings
-from reviewyard.sources.landing import read_landing
+from reviewyard.sources.landing import FEEDS, read_landing
+from reviewyard.sources.chunks import DEFAULT_MAX_RECORDS, write_chunks
+from reviewyard.functions.json import minified
 
 AS_OF = dt.date(2024, 12, 31)
 RECOMPUTE_AS_OF = dt.date(2025, 6, 30)
@@ -229,6 +231,31 @@ def jsonl_validate(spark: SparkSession, folder: str) -> DataFrame:
     return stored.select("feed", "line_id", "file_id", "line_no", "is_valid")
 
 
+def feed_prepare_split(spark: SparkSession, folder: str,
+                       max_records: int = DEFAULT_MAX_RECORDS) -> DataFrame:
+    """Write each feed's valid records, minified, as gzip chunks; list the chunks.
+
+    Rejected lines are written to a quarantine beside the chunks.
+    """
+    if max_records <= 0:
+        raise ValueError(f"max_records must be positive, got {max_records}")
+    configure_session(spark)
+    root = work_root(spark)
+    classified = quality.classified_lines(read_landing(spark, folder))
+    classified.where(~F.col("is_valid")).select("feed", "line_id", "file_id", "line_no", "raw") \
+        .write.parquet(f"{root}/rejected")
+    manifests = []
+    for feed in FEEDS:
+        records = classified.where(F.col("is_valid") & (F.col("feed") == feed)).select(
+            minified(F.col("raw_data")).alias("json"))
+        manifest = write_chunks(spark, records, f"{root}/chunks", feed, max_records)
+        manifests.append(manifest.select(F.lit(feed).alias("feed"), "*"))
+    out = manifests[0]
+    for part in manifests[1:]:
+        out = out.unionByName(part)
+    return out
+
+
 # Jobs that write tables ----------------------------------------------------
 
 def _bronze_load(spark: SparkSession, folder: str, feed: str) -> DataFrame:
