@@ -18,22 +18,33 @@ def _wrapped(raw: Column) -> Column:
     return F.try_parse_json(F.concat(F.lit("["), raw, F.lit(',"'), F.md5(raw), F.lit('"]')))
 
 
+def _unwrap(wrapped: Column, raw: Column) -> Column:
+    # Only a line that is exactly one value leaves the hash as the second element.
+    ok = F.variant_get(wrapped, "$[1]", "string") == F.md5(raw)
+    return F.when(F.coalesce(ok, F.lit(False)), F.variant_get(wrapped, "$[0]", "variant"))
+
+
 def parsed_value(raw: Column) -> Column:
     """The line's JSON value as a variant, or SQL NULL when the line is invalid.
 
     A valid ``null`` line gives a variant null, which is not SQL NULL.
     """
-    wrapped = _wrapped(raw)
-    ok = (
-        F.variant_get(wrapped, "$[1]", "string") == F.md5(raw)
-    ) & (F.array_size(F.variant_get(wrapped, "$", "array<variant>")) == 2)
-    return F.when(F.coalesce(ok, F.lit(False)), F.variant_get(wrapped, "$[0]", "variant"))
+    return _unwrap(_wrapped(raw), raw)
 
 
 def with_parsed(lines, raw_col: str = "raw", value_col: str = "raw_data"):
-    """Add the parsed variant and an ``is_valid`` flag to a DataFrame of lines."""
-    return lines.withColumn(value_col, parsed_value(F.col(raw_col))).withColumn(
-        "is_valid", F.col(value_col).isNotNull()
+    """Add the parsed variant and an ``is_valid`` flag to a DataFrame of lines.
+
+    The parse runs once per line: it is produced by a one-row generator, so
+    filters on the value (validity, id presence) stay above it instead of
+    being pushed down with a copy of the parse in each predicate.
+    """
+    raw = F.col(raw_col)
+    parsed = lines.select("*", F.explode(F.array(_wrapped(raw))).alias("_wrapped"))
+    return (
+        parsed.withColumn(value_col, _unwrap(F.col("_wrapped"), raw))
+        .drop("_wrapped")
+        .withColumn("is_valid", F.col(value_col).isNotNull())
     )
 
 

@@ -197,17 +197,20 @@ class RawTable:
         return self._read(LEDGER_SCHEMA, f"{self.path}/load-*/files")
 
     def loaded_keys(self) -> DataFrame:
-        """(path, content_key) pairs already loaded."""
-        return (
-            self.ledger()
-            .where(F.col("status").isin(LOADED_STATES))
-            .select("path", "content_key")
-            .distinct()
-        )
+        """(path, content_key) pairs this table has processed.
+
+        A file whose lines were all rejected counts too: loading the same
+        bytes again would reject them again. A load that did not commit left
+        no entry, so its files are retried.
+        """
+        return self.ledger().select("path", "content_key").distinct()
 
     # Writing -----------------------------------------------------------
     def pending(self, files: DataFrame, history: DataFrame | None = None) -> DataFrame:
-        """Landings still to load: first arrivals not in the ledger or in ``history``."""
+        """Landings still to load: first arrivals not in the ledger nor loaded per ``history``.
+
+        ``history`` is a ledger of an earlier run; only its LOADED entries count.
+        """
         done = self.loaded_keys()
         if history is not None:
             done = done.unionByName(
