@@ -231,7 +231,8 @@ class RawTable:
         LOADED entries count as loaded too.
         """
         stamp = load_time(loaded_at)
-        todo = self.pending(files, history)
+        # One row per landing: small next to the lines, and used by both writes.
+        todo = self.pending(files, history).cache()
         stage = f"{self.staging}/{uuid.uuid4().hex}"
         validated = validated_lines(todo, lines)
         # One pass over the new lines: valid rows and rejects land side by side.
@@ -248,6 +249,7 @@ class RawTable:
         entries.select(*LEDGER_SCHEMA.fieldNames()).write.mode("error").parquet(f"{stage}/files")
         target = f"{self.path}/load-{len(self._loads()) + 1:06d}-{uuid.uuid4().hex[:8]}"
         fs.rename(self.spark, stage, target)
+        todo.unpersist()
         return self.spark.read.schema(LEDGER_SCHEMA).parquet(f"{target}/files")
 
     def replace(self) -> None:

@@ -524,14 +524,6 @@ UNION ALL SELECT 'gold', 'dim_user', (SELECT count(*) FROM dim_user)
 UNION ALL SELECT 'gold', 'dim_date', (SELECT count(*) FROM dim_date)
 UNION ALL SELECT 'gold', 'fact_review', (SELECT count(*) FROM fact_review)"""
 
-INCREMENTAL_REFRESH_SQL = LAYERS + """
-SELECT 'business' AS table_name, (SELECT count(*) FROM silver_business) AS row_count
-UNION ALL SELECT 'user', (SELECT count(*) FROM silver_user)
-UNION ALL SELECT 'review', (SELECT count(*) FROM silver_review)
-UNION ALL SELECT 'dim_business', (SELECT count(*) FROM dim_business)
-UNION ALL SELECT 'dim_user', (SELECT count(*) FROM dim_user)
-UNION ALL SELECT 'fact_review', (SELECT count(*) FROM fact_review)"""
-
 # Every query with a reference statement, by query name.
 REFERENCE_SQL = {
     "quarterly_review_trends": QUARTERLY_REVIEW_TRENDS_SQL,
