@@ -1,61 +1,126 @@
-"""Landed files on a Hadoop-compatible file system.
+"""Landed files on a file system: listing with checksums, and their lines.
 
-Plain and gzip JSON Lines files can be mixed; Spark picks the codec from
-the file extension. These readers give the same shapes as the landing
-tables, so the loaders work on either.
+Spark's file sources skip names starting with ``_`` or ``.``, but landings
+may carry such names and must load like any other. So the listing goes
+through Hadoop's FileSystem (paths and sizes only: metadata, as a file
+index does), and file contents are read inside tasks through Arrow's file
+system layer: Spark spreads the files over tasks, each task reads whole
+files, decompresses gzip by extension, and emits one row per line with its
+1-based line number. The shapes match the landing tables, so the loaders
+work on either.
 """
 
 from __future__ import annotations
 
+import gzip
+import hashlib
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+LISTING_SCHEMA = ("file_id bigint, path string, feed string, size_bytes bigint, "
+                  "last_modified timestamp, content_key string")
 
-def list_landed_files(spark: SparkSession, root: str, prefix: str | None = None) -> DataFrame:
-    """One row per file under ``root`` (or ``root/prefix``): path, size, checksum, time.
 
-    The checksum is the md5 of the file bytes, which needs each file to fit
-    a task; large inputs are chunked first (:mod:`reviewyard.sources.chunks`).
-    """
-    base = root.rstrip("/")
-    start = f"{base}/{prefix}" if prefix else base
-    found = (
-        spark.read.format("binaryFile")
-        .option("recursiveFileLookup", "true")
-        .load(start)
-    )
-    rel = F.regexp_replace(F.col("path"), "^.*?" + _quote(base) + "/", "")
-    return found.select(
-        F.xxhash64(rel).alias("file_id"),
-        rel.alias("path"),
-        F.split(rel, "/").getItem(0).alias("feed"),
-        F.col("length").alias("size_bytes"),
-        F.col("modificationTime").alias("last_modified"),
-        F.md5("content").alias("content_key"),
-    )
+def walk_files(spark: SparkSession, root: str) -> list[tuple[str, str, int, int]]:
+    """(URI, decoded path, size in bytes, modification time in ms) of every file under ``root``."""
+    jvm = spark.sparkContext._jvm
+    base = jvm.org.apache.hadoop.fs.Path(root)
+    fs = base.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(base):
+        return []
+    found, it = [], fs.listFiles(base, True)
+    while it.hasNext():
+        status = it.next()
+        uri = status.getPath().toUri()
+        found.append((uri.toString(), uri.getPath(), status.getLen(), status.getModificationTime()))
+    return sorted(found)
+
+
+def _open(uri: str) -> bytes:
+    from urllib.parse import unquote, urlparse
+
+    from pyarrow import fs as pafs
+
+    parsed = urlparse(uri)
+    if parsed.scheme == "":
+        filesystem, path = pafs.LocalFileSystem(), uri
+    elif parsed.scheme == "file":
+        filesystem, path = pafs.LocalFileSystem(), unquote(parsed.path)
+    else:
+        filesystem, path = pafs.FileSystem.from_uri(uri)
+    with filesystem.open_input_stream(path, compression=None) as stream:
+        return stream.read()
 
 
-def _quote(text: str) -> str:
-    return "".join("\\" + c if not c.isalnum() and c not in "/_-" else c for c in text)
+def _checksums(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for batch in batches:
+        keys = [hashlib.md5(_open(uri)).hexdigest() for uri in batch["uri"]]
+        yield pd.DataFrame({"uri": batch["uri"], "content_key": keys})
 
 
-def read_landed_lines(spark: SparkSession, root: str, paths: list[str]) -> DataFrame:
-    """Lines of the given landed files (paths relative to ``root``).
+def _lines(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for batch in batches:
+        for uri, rel in zip(batch["uri"], batch["path"]):
+            data = _open(uri)
+            if uri.endswith(".gz"):
+                data = gzip.decompress(data)
+            pieces = data.split(b"\n")
+            if pieces and pieces[-1] == b"":
+                pieces.pop()
+            raw = [p[:-1] if p.endswith(b"\r") else p for p in pieces]
+            yield pd.DataFrame({
+                "path": rel,
+                "line_no": range(1, len(raw) + 1),
+                "raw": [p.decode("utf-8", errors="replace") for p in raw],
+            })
 
-    ``line_no`` is not known for text files read in splits, so it is NULL.
-    The listing for one load is small, so the path list is passed by value.
+
+def _relative(uri: str, base: str) -> str:
+    marker = base.rstrip("/") + "/"
+    at = uri.find(marker)
+    return uri[at + len(marker):] if at >= 0 else uri
+
+
+def list_landed_files(spark: SparkSession, root: str, prefix: str | None = None,
+                      partitions: int | None = None) -> DataFrame:
+    """One row per file under ``root`` (or ``root/prefix``): path, feed, size, time, md5.
+
+    The path is relative to ``root``; its first segment is the feed.
     """
     base = root.rstrip("/")
-    if not paths:
-        return spark.createDataFrame([], "file_id bigint, line_no int, raw string, path string")
-    full = [f"{base}/{p}" for p in paths]
-    text = spark.read.text(full).select(
-        F.col("value").alias("raw"), F.col("_metadata.file_path").alias("_full")
-    )
-    rel = F.url_decode(F.regexp_replace(F.col("_full"), "^.*?" + _quote(base) + "/", ""))
-    return text.select(
-        F.xxhash64(rel).alias("file_id"),
-        F.lit(None).cast("int").alias("line_no"),
-        F.col("raw"),
-        rel.alias("path"),
+    start = f"{base}/{prefix}" if prefix else base
+    found = walk_files(spark, start)
+    if not found:
+        return spark.createDataFrame([], LISTING_SCHEMA)
+    local_base = base.split("://", 1)[-1]
+    rows = [(uri, _relative(path, local_base), size, mtime) for uri, path, size, mtime in found]
+    files = spark.createDataFrame(rows, "uri string, path string, size_bytes bigint, mtime bigint")
+    n = partitions or max(1, min(len(rows), spark.sparkContext.defaultParallelism))
+    keys = files.select("uri").repartition(n, "uri").mapInPandas(
+        _checksums, "uri string, content_key string")
+    return files.join(keys, "uri").select(
+        F.xxhash64("path").alias("file_id"),
+        "path",
+        F.split("path", "/").getItem(0).alias("feed"),
+        "size_bytes",
+        F.timestamp_millis("mtime").alias("last_modified"),
+        "content_key",
     )
+
+
+def read_landed_lines(spark: SparkSession, root: str, listing: DataFrame,
+                      partitions: int | None = None) -> DataFrame:
+    """Lines (file_id, line_no, raw) of the landings in ``listing`` (paths relative to ``root``)."""
+    base = root.rstrip("/")
+    files = listing.select("file_id", "path").withColumn(
+        "uri", F.concat(F.lit(base + "/"), F.col("path")))
+    # Local paths are opened as plain paths; other schemes need encoded URIs.
+    if "://" in base and not base.startswith("file:"):
+        files = files.withColumn("uri", F.concat(F.lit(base + "/"), F.url_encode("path")))
+    n = partitions or spark.sparkContext.defaultParallelism
+    lines = files.select("uri", "path").repartition(n, "uri").mapInPandas(
+        _lines, "path string, line_no int, raw string")
+    return lines.join(files.select("file_id", "path"), "path").select("file_id", "line_no", "raw")
