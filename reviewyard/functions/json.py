@@ -41,11 +41,13 @@ def with_parsed(lines, raw_col: str = "raw", value_col: str = "raw_data"):
     """
     raw = F.col(raw_col)
     parsed = lines.select("*", F.explode(F.array(_wrapped(raw))).alias("_wrapped"))
-    return (
-        parsed.withColumn(value_col, _unwrap(F.col("_wrapped"), raw))
-        .drop("_wrapped")
-        .withColumn("is_valid", F.col(value_col).isNotNull())
+    # A second one-row generator makes the unwrapped record a plain column, so
+    # the filters and typed reads below share one copy of it.
+    unwrapped = parsed.select(
+        *[F.col(c) for c in lines.columns],
+        F.explode(F.array(_unwrap(F.col("_wrapped"), raw))).alias(value_col),
     )
+    return unwrapped.withColumn("is_valid", F.col(value_col).isNotNull())
 
 
 def minified(value: Column) -> Column:

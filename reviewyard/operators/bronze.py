@@ -77,6 +77,21 @@ def load_time(at: dt.datetime | None = None) -> dt.datetime:
     return stamp
 
 
+def spread(lines: DataFrame) -> DataFrame:
+    """Spread a small input over all cores before parsing.
+
+    Parsing is the costly step. An input with fewer scan partitions than the
+    cluster has cores (one small file) is redistributed; a large input
+    already has many more partitions and is left as it is.
+    """
+    if lines.isStreaming:
+        return lines
+    cores = lines.sparkSession.sparkContext.defaultParallelism
+    if lines.rdd.getNumPartitions() < cores:
+        return lines.repartition(cores)
+    return lines
+
+
 def validated_lines(files: DataFrame, lines: DataFrame) -> DataFrame:
     """Lines of the given landings, parsed, with an ``is_valid`` flag and landing columns.
 
@@ -84,7 +99,7 @@ def validated_lines(files: DataFrame, lines: DataFrame) -> DataFrame:
     bounded by its size, so no join key is hot.
     """
     listing = files.select("file_id", "path", "content_key", "last_modified")
-    return with_parsed(lines.join(listing, "file_id"))
+    return with_parsed(spread(lines).join(listing, "file_id"))
 
 
 def raw_rows(validated: DataFrame, loaded_at: dt.datetime, keep_rejects: bool = False) -> DataFrame:

@@ -118,6 +118,8 @@ def duplicate_record_report(raw_by_feed: dict[str, DataFrame]) -> DataFrame:
 
     ``raw_by_feed`` maps each feed to its raw rows; silver keeps exactly the
     rows with the id key, so the count runs on the raw values directly.
+    Versions are told apart by the md5 of their canonical JSON, so the
+    shuffle carries a 32-character hash per record, not the record.
     """
     parts = []
     for feed, raw in raw_by_feed.items():
@@ -125,7 +127,7 @@ def duplicate_record_report(raw_by_feed: dict[str, DataFrame]) -> DataFrame:
         v = F.col("raw_data")
         rows = raw.where(has_key(v, id_key)).select(
             F.variant_get(v, f"$.{id_key}", "string").alias("record_id"),
-            canonical_json(v).alias("_json"),
+            F.md5(canonical_json(v)).alias("_json"),
         ).where(F.col("record_id").isNotNull())
         parts.append(
             rows.groupBy("record_id")

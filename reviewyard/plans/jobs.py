@@ -27,7 +27,7 @@ from reviewyard.plans import reports
 from reviewyard.plans.build import LayerPlans, Warehouse
 from reviewyard.session import configure_session, work_root
 from reviewyard.sources.landing import landing_list as list_landings
-from reviewyard.sources.landing import FEEDS, read_landing
+from reviewyard.sources.landing import FEEDS, read_history, read_landing
 from reviewyard.sources.chunks import DEFAULT_MAX_RECORDS, write_chunks
 from reviewyard.functions.json import minified
 
@@ -45,7 +45,7 @@ def _warehouse(spark: SparkSession) -> Warehouse:
 
 
 def _history(spark: SparkSession, folder: str) -> DataFrame:
-    return spark.read.parquet(f"{folder}/load_history.parquet")
+    return read_history(spark, folder)
 
 
 # Reports over the derived layers ------------------------------------------

@@ -24,6 +24,13 @@ FEEDS = {
 LANDING_COLUMNS = ["file_id", "path", "feed", "size_bytes", "last_modified", "content_key"]
 LINE_COLUMNS = ["line_id", "file_id", "line_no", "raw"]
 
+# Declared schemas: reading with them skips Parquet schema inference.
+LANDING_SCHEMA = ("file_id bigint, path string, feed string, size_bytes bigint, "
+                  "last_modified timestamp, content_key string")
+LINE_SCHEMA = "line_id bigint, file_id bigint, line_no int, raw string"
+HISTORY_SCHEMA = ("entry_id bigint, path string, content_key string, loaded_at timestamp, "
+                  "status string")
+
 
 @dataclass(frozen=True)
 class Landing:
@@ -52,14 +59,19 @@ class Landing:
 
 def read_landing(spark: SparkSession, folder: str) -> Landing:
     """Read the landing listing and line tables stored as Parquet in ``folder``."""
-    files = spark.read.parquet(f"{folder}/landed_files.parquet").select(*LANDING_COLUMNS)
+    files = spark.read.schema(LANDING_SCHEMA).parquet(f"{folder}/landed_files.parquet")
     lines = {
-        feed: spark.read.parquet(f"{folder}/{table}.parquet").select(*LINE_COLUMNS)
+        feed: spark.read.schema(LINE_SCHEMA).parquet(f"{folder}/{table}.parquet")
         for feed, (table, _, _, _) in FEEDS.items()
     }
     return Landing(files, lines)
 
 
+def read_history(spark: SparkSession, folder: str) -> DataFrame:
+    """The ledger of an earlier load run (``load_history``)."""
+    return spark.read.schema(HISTORY_SCHEMA).parquet(f"{folder}/load_history.parquet")
+
+
 def arrival_order() -> list:
     return [F.col("last_modified").asc(), F.col("file_id").asc()]
 

@@ -44,8 +44,7 @@ def _key(row):
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
 @pytest.mark.parametrize("name", sorted(REFERENCE_SQL))
 def test_matches_reference(spark, data_dir, scale, name):
-    folder = f"{data_dir}/{scale}" if scale != "odd" else f"{data_dir}/../odd"
-    folder = folder if scale != "odd" else _odd(data_dir)
+    folder = f"{data_dir}/{scale}"
     out = getattr(jobs, name)(spark, folder)
     got = [tuple(_norm(x) for x in r) for r in out.collect()]
     cols, want = _duck(folder, REFERENCE_SQL[name])
@@ -55,8 +54,3 @@ def test_matches_reference(spark, data_dir, scale, name):
     else:
         assert sorted(got, key=_key) == sorted(want, key=_key)
 
-
-def _odd(data_dir):
-    import os
-    here = os.path.join(data_dir, "odd")
-    return here if os.path.isdir(here) else os.path.join(os.path.dirname(data_dir.rstrip("/")), "odd")
