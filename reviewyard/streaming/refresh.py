@@ -56,10 +56,9 @@ class RawIngest:
         listed = batch.select("feed", "file_id").collect()
         for feed in self.feeds:
             ids = sorted({row.file_id for row in listed if row.feed == feed})
-            if not ids:
-                continue
-            files = batch.where(F.col("feed") == feed)
-            self.warehouse.raw[feed].load(files, self.fetchers[feed](ids), stamp)
+            if ids:
+                files = batch.where(F.col("feed") == feed)
+                self.warehouse.raw[feed].load(files, self.fetchers[feed](ids), stamp)
 
 
 class Refresh:
@@ -134,16 +133,43 @@ class Refresh:
 
     def catch_up_derived(self, feeds=tuple(FEEDS), as_of: dt.date | str = gold.DEFAULT_AS_OF,
                          recompute_users: bool = True) -> None:
-        """Bring silver, then gold, up to the raw tables; recompute ``dim_user``."""
+        """Bring silver, then gold, up to the raw tables; recompute ``dim_user``.
+
+        """
         for feed in feeds:
             self._ensure_sink(feed)
             self.start_silver(feed).awaitTermination()
-        for feed in feeds:
             if feed in GOLD_BY_FEED:
                 self.start_gold(feed).awaitTermination()
         if recompute_users and "users" in feeds:
             self.wh.rebuild_dim_user(self.table("silver", "user"), as_of)
 
+    def start(self, every: str, as_of: dt.date | str = gold.DEFAULT_AS_OF) -> list[StreamingQuery]:
+        """Run every stream continuously, one trigger per ``every`` (for example "1 hour").
+
+        The user dimension is recomputed in full after each batch of new
+        silver users, since its rows change with the date as well as the data.
+        """
+        queries = [self.start_raw(every=every)]
+        for feed in FEEDS:
+            self._ensure_sink(feed)
+            queries.append(self.start_silver(feed, every))
+        for feed in GOLD_BY_FEED:
+            fs.mkdirs(self.spark, self.sink("silver", SILVER_NAMES[feed], feed))
+            queries.append(self.start_gold(feed, every))
+
+        def recompute(batch: DataFrame, batch_id: int) -> None:
+            self.wh.rebuild_dim_user(self.table("silver", "user"), as_of)
+
+        users = (
+            self.spark.readStream.schema(silver_schema(self.spark, "users"))
+            .parquet(self.sink("silver", SILVER_NAMES["users"], "users"))
+            .writeStream.foreachBatch(recompute)
+            .option("checkpointLocation", self.checkpoint("dim_user", "users"))
+        )
+        queries.append(self._trigger(users, every).start())
+        return queries
+
     def _ensure_sink(self, feed: str) -> None:
         fs.mkdirs(self.spark, self.sink("silver", SILVER_NAMES[feed], feed))
 
