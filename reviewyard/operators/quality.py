@@ -57,6 +57,27 @@ def load_error_report(landing: Landing) -> DataFrame:
     return out.withColumn("status", status).drop("is_repeat")
 
 
+def rejected_line_kinds(landing: Landing) -> DataFrame:
+    """Per feed, rejected lines of first landings by kind, with the files they occur in.
+
+    Kinds: ``blank`` (empty or white space only); ``trailing_text`` (a JSON
+    value followed by more text, a second value included); ``malformed``
+    (no complete JSON value: truncated or not JSON at all).
+    """
+    loaded = first_landings(landing.files).select("file_id")
+    rejected = classified_lines(landing).join(loaded, "file_id").where(~F.col("is_valid"))
+    raw = F.col("raw")
+    kind = (
+        F.when(F.trim(raw, F.lit(" \t\r\n")) == "", "blank")
+        .when(F.try_parse_json(raw).isNotNull(), "trailing_text")
+        .otherwise("malformed")
+    )
+    return rejected.groupBy("feed", kind.alias("kind")).agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.count_distinct("file_id").alias("files"),
+    )
+
+
 def pending_files(files: DataFrame, history: DataFrame) -> DataFrame:
     """Landings a resumed load still has to load, with the reason: failed, changed or new."""
     hist = history.select("path", "content_key", "status")

@@ -193,6 +193,11 @@ def feed_quality_summary(spark: SparkSession, folder: str) -> DataFrame:
     return quality.feed_quality_summary(read_landing(spark, folder))
 
 
+def rejected_line_kinds(spark: SparkSession, folder: str) -> DataFrame:
+    configure_session(spark)
+    return quality.rejected_line_kinds(read_landing(spark, folder))
+
+
 def jsonl_minify(spark: SparkSession, folder: str) -> DataFrame:
     configure_session(spark)
     return quality.jsonl_minify(read_landing(spark, folder))

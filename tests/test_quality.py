@@ -51,3 +51,17 @@ def test_feed_quality_summary(spark):
            for r in quality.feed_quality_summary(_landing(spark)).collect()}
     assert got["reviews"] == (13, 2, 2, 1, 2, 8)
     assert got["business"] == (1, 0, 0, 0, 0, 1)
+
+
+def test_rejected_line_kinds(spark):
+    landing = make_landing(spark, [
+        # Made-up broken lines of each kind.
+        ("reviews", "reviews/a.json", "k1", None, ["", "  \t ", '{"a":1} junk', '{"a":1}{"b":2}',
+                                                    '{"a":', "NaN", '{"review_id":"r"}']),
+        ("reviews", "reviews/b.json", "k2", None, ["", '{"review_id":"r2"}']),
+        ("reviews", "reviews/a.json", "k1", None, ["", "  \t ", '{"a":1} junk']),
+    ])
+    got = {(r.feed, r.kind): (r.lines, r.files)
+           for r in quality.rejected_line_kinds(landing).collect()}
+    assert got == {("reviews", "blank"): (3, 2), ("reviews", "trailing_text"): (2, 1),
+                   ("reviews", "malformed"): (2, 1)}
