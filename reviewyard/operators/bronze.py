@@ -66,8 +66,6 @@ LEDGER_SCHEMA = T.StructType(
     ]
 )
 
-LOADED_STATES = ["LOADED", "PARTIALLY_LOADED"]
-
 
 def load_time(at: dt.datetime | None = None) -> dt.datetime:
     """The single load timestamp of a run (UTC, naive for Spark's TimestampType)."""

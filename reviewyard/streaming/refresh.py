@@ -23,7 +23,7 @@ from pyspark.sql.streaming import StreamingQuery
 from reviewyard import fs
 from reviewyard.operators import gold, silver
 from reviewyard.operators.bronze import RAW_SCHEMA, load_time
-from reviewyard.plans.build import RAW_NAMES, SILVER_NAMES, Warehouse
+from reviewyard.plans.build import SILVER_NAMES, Warehouse
 from reviewyard.sources.landing import FEEDS
 from reviewyard.streaming.sources import LineFetcher, landing_stream
 
@@ -206,5 +206,3 @@ class Refresh:
         schema = GOLD_BY_FEED[feed][1](silver.SILVER_BY_FEED[feed](_empty(self.spark, RAW_SCHEMA))).schema
         return self.spark.read.schema(schema).parquet(self.sink(layer, name, feed))
 
-
-__all__ = ["RAW_NAMES", "RawIngest", "Refresh", "silver_schema"]
