@@ -37,39 +37,54 @@ def _contains_any(haystack: Column, words: list[str]) -> Column:
     return out
 
 
-def dim_business(silver: DataFrame) -> DataFrame:
-    """One row per silver business row: categories profile, type flags, tiers, presence flags."""
-    cats = F.col("categories")
+def business_category_profile(df: DataFrame, categories: str = "categories") -> DataFrame:
+    """Add primary_category (first token or NULL), all_categories and category_count (0 for NULL)."""
+    cats = F.col(categories)
+    return df.withColumns({
+        "primary_category": F.get(cats, 0),
+        "all_categories": cats,
+        "category_count": F.coalesce(F.array_size(cats), F.lit(0)).cast("int"),
+    })
+
+
+def business_type_flags(df: DataFrame, keywords: dict[str, list[str]] | None = None,
+                        categories: str = "categories") -> DataFrame:
+    """Add one flag per type: any keyword as a case-insensitive substring of the categories.
+
+    Flags are not exclusive; a NULL category list gives NULL, an empty one false.
+    """
+    cats = F.col(categories)
     joined = F.lower(F.array_join(cats, " || "))
-    flags = [
-        F.when(cats.isNull(), F.lit(None).cast("boolean"))
-        .otherwise(_contains_any(joined, words))
-        .alias(name)
-        for name, words in L.BUSINESS_TYPE_KEYWORDS.items()
-    ]
-    stars = F.col("stars")
-    rating = F.when(stars.isNull(), L.NO_RATING).otherwise(
-        ladder(stars, L.STAR_RATING_BANDS, L.STAR_RATING_LOWEST)
-    )
-    return silver.select(
-        "business_id",
-        "business_name",
-        "address",
-        "city",
-        "state",
-        "postal_code",
-        "latitude",
-        "longitude",
-        F.get(cats, 0).alias("primary_category"),
-        cats.alias("all_categories"),
-        F.coalesce(F.array_size(cats), F.lit(0)).cast("int").alias("category_count"),
-        *flags,
-        stars.alias("current_stars"),
-        rating.alias("star_rating_category"),
+    flags = {
+        name: F.when(cats.isNull(), F.lit(None).cast("boolean")).otherwise(_contains_any(joined, words))
+        for name, words in (keywords or L.BUSINESS_TYPE_KEYWORDS).items()
+    }
+    return df.withColumns(flags)
+
+
+def business_tiers(df: DataFrame, stars: str = "stars", reviews: str = "review_count",
+                   rating_bands=L.STAR_RATING_BANDS, volume_tiers=L.REVIEW_VOLUME_TIERS) -> DataFrame:
+    """Add star_rating_category and review_volume_tier."""
+    s = F.col(stars)
+    rating = F.when(s.isNull(), L.NO_RATING).otherwise(ladder(s, rating_bands, L.STAR_RATING_LOWEST))
+    return df.withColumns({
+        "star_rating_category": rating,
+        "review_volume_tier": ladder(F.col(reviews), volume_tiers, L.REVIEW_VOLUME_LOWEST),
+    })
+
+
+def dim_business(silver: DataFrame, keywords: dict[str, list[str]] | None = None) -> DataFrame:
+    """One row per silver business row: categories profile, type flags, tiers, presence flags."""
+    kinds = list((keywords or L.BUSINESS_TYPE_KEYWORDS))
+    shaped = business_tiers(business_type_flags(business_category_profile(silver), keywords))
+    return shaped.select(
+        "business_id", "business_name", "address", "city", "state", "postal_code",
+        "latitude", "longitude", "primary_category", "all_categories", "category_count",
+        *kinds,
+        F.col("stars").alias("current_stars"),
+        "star_rating_category",
         F.col("review_count").alias("current_review_count"),
-        ladder(F.col("review_count"), L.REVIEW_VOLUME_TIERS, L.REVIEW_VOLUME_LOWEST).alias(
-            "review_volume_tier"
-        ),
+        "review_volume_tier",
         "is_open",
         F.col("attributes").isNotNull().alias("has_attributes"),
         F.col("hours").isNotNull().alias("has_hours"),
@@ -89,31 +104,42 @@ def influence_score(fans: Column, compliments: Column, reviews: Column, friends:
     )
 
 
-def dim_user(silver: DataFrame, as_of: dt.date | str = DEFAULT_AS_OF) -> DataFrame:
-    """One row per silver user row: tenure, influence, review frequency and totals as of ``as_of``."""
+def user_tenure(df: DataFrame, as_of: dt.date | str = DEFAULT_AS_OF,
+                since: str = "member_since", buckets=L.TENURE_BUCKETS) -> DataFrame:
+    """Add tenure_days, tenure_years (difference of calendar years) and tenure_bucket."""
     day = _as_date(as_of)
-    since = F.col("member_since")
-    years = (F.year(day) - F.year(since)).cast("int")
-    score = influence_score(
-        F.col("fans"), F.col("total_compliments"), F.col("review_count"), F.col("friend_count")
-    )
+    years = (F.year(day) - F.year(F.col(since))).cast("int")
+    return df.withColumns({
+        "tenure_days": F.datediff(day, F.col(since)).cast("int"),
+        "tenure_years": years,
+    }).withColumn("tenure_bucket", ladder(F.col("tenure_years"), buckets, L.TENURE_LOWEST))
+
+
+def user_influence(df: DataFrame, tiers=L.INFLUENCE_TIERS) -> DataFrame:
+    """Add user_influence_score (exact, 2 places) and user_engagement_tier (on the unrounded score)."""
+    score = influence_score(F.col("fans"), F.col("total_compliments"), F.col("review_count"),
+                            F.col("friend_count"))
+    staged = df.withColumn("_score", score)
+    return staged.withColumns({
+        "user_influence_score": F.round(F.col("_score"), 2).cast("decimal(26,2)"),
+        "user_engagement_tier": ladder(F.col("_score"), tiers, L.INFLUENCE_LOWEST),
+    }).drop("_score")
+
+
+def user_review_frequency(df: DataFrame, bands=L.REVIEW_FREQUENCY) -> DataFrame:
+    """Add review_frequency_category from reviews per year of tenure (needs ``tenure_years``)."""
+    years = F.col("tenure_years")
     per_year = F.try_divide(F.col("review_count").cast("double"), years.cast("double"))
     frequency = F.when(years == 0, L.REVIEW_FREQUENCY_NEW).otherwise(
-        ladder(per_year, L.REVIEW_FREQUENCY, L.REVIEW_FREQUENCY_LOWEST)
-    )
-    staged = silver.select(
-        "*",
-        F.datediff(day, since).cast("int").alias("_tenure_days"),
-        years.alias("_tenure_years"),
-        score.alias("_score"),
-    )
-    return staged.select(
-        "user_id",
-        "user_name",
-        "member_since",
-        F.col("_tenure_days").alias("tenure_days"),
-        F.col("_tenure_years").alias("tenure_years"),
-        ladder(F.col("_tenure_years"), L.TENURE_BUCKETS, L.TENURE_LOWEST).alias("tenure_bucket"),
+        ladder(per_year, bands, L.REVIEW_FREQUENCY_LOWEST))
+    return df.withColumn("review_frequency_category", frequency)
+
+
+def dim_user(silver: DataFrame, as_of: dt.date | str = DEFAULT_AS_OF) -> DataFrame:
+    """One row per silver user row: tenure, influence, review frequency and totals as of ``as_of``."""
+    shaped = user_review_frequency(user_influence(user_tenure(silver, as_of)))
+    return shaped.select(
+        "user_id", "user_name", "member_since", "tenure_days", "tenure_years", "tenure_bucket",
         F.col("review_count").alias("total_reviews"),
         F.col("average_stars").alias("average_stars_given"),
         "friend_count",
@@ -121,17 +147,10 @@ def dim_user(silver: DataFrame, as_of: dt.date | str = DEFAULT_AS_OF) -> DataFra
         "is_elite",
         F.coalesce(F.array_size("elite_years"), F.lit(0)).cast("int").alias("elite_year_count"),
         F.col("total_compliments").alias("total_compliments_received"),
-        "useful_votes_sent",
-        "funny_votes_sent",
-        "cool_votes_sent",
+        "useful_votes_sent", "funny_votes_sent", "cool_votes_sent",
         (F.col("useful_votes_sent") + F.col("funny_votes_sent") + F.col("cool_votes_sent")).alias(
-            "total_votes_sent"
-        ),
-        F.round(F.col("_score"), 2).cast("decimal(26,2)").alias("user_influence_score"),
-        ladder(F.col("_score"), L.INFLUENCE_TIERS, L.INFLUENCE_LOWEST).alias(
-            "user_engagement_tier"
-        ),
-        frequency.alias("review_frequency_category"),
+            "total_votes_sent"),
+        "user_influence_score", "user_engagement_tier", "review_frequency_category",
     )
 
 
@@ -194,52 +213,63 @@ def engagement_score(useful: Column, funny: Column, cool: Column) -> Column:
     return d(useful) + _dec("0.5") * d(funny) + _dec("0.5") * d(cool)
 
 
+def review_date_parts(df: DataFrame, date: str = "review_date") -> DataFrame:
+    """Add review_date_key (yyyyMMdd as an integer), year, quarter, month and 'yyyy-MM'."""
+    d = F.col(date)
+    return df.withColumns({
+        "review_date_key": F.date_format(d, "yyyyMMdd").cast("int"),
+        "review_year": F.year(d),
+        "review_quarter": F.quarter(d),
+        "review_month": F.month(d),
+        "review_year_month": F.date_format(d, "yyyy-MM"),
+    })
+
+
+def review_sentiment(df: DataFrame, stars: str = "stars") -> DataFrame:
+    """Add star_category (by equality) and the positive, negative and neutral flags."""
+    s = F.col(stars)
+    label = None
+    for value, text in L.STAR_CATEGORIES:
+        label = F.when(s == F.lit(value), text) if label is None else label.when(s == F.lit(value), text)
+    return df.withColumns({
+        "star_category": label.otherwise(L.NO_RATING),
+        "is_positive": s >= 4,
+        "is_negative": s <= 2,
+        "is_neutral": s == 3,
+    })
+
+
+def review_length_bucket(df: DataFrame, words: str = "review_word_count",
+                         buckets=L.LENGTH_BUCKETS) -> DataFrame:
+    """Add review_length_category by word count."""
+    return df.withColumn("review_length_category", ladder(F.col(words), buckets, L.LENGTH_LOWEST))
+
+
+def review_engagement(df: DataFrame, tiers=L.ENGAGEMENT_TIERS) -> DataFrame:
+    """Add engagement_score (exact, 2 places) and engagement_tier; the lowest band is > 0."""
+    staged = df.withColumn(
+        "_score", engagement_score(F.col("useful_votes"), F.col("funny_votes"), F.col("cool_votes")))
+    score = F.col("_score")
+    tier = None
+    for threshold, text in tiers:
+        tier = F.when(score >= threshold, text) if tier is None else tier.when(score >= threshold, text)
+    tier = tier.when(score > 0, L.ENGAGEMENT_LOW).otherwise(L.ENGAGEMENT_NONE)
+    return staged.withColumns({
+        "engagement_score": F.round(score, 2).cast("decimal(26,2)"),
+        "engagement_tier": tier,
+    }).drop("_score")
+
+
 def fact_review(silver: DataFrame) -> DataFrame:
     """One row per silver review row: date parts, sentiment, length bucket, engagement.
 
     No dimension is looked up, so ids unknown to the other feeds stay.
     """
-    d = F.col("review_date")
-    stars = F.col("stars")
-    star_category = None
-    for value, label in L.STAR_CATEGORIES:
-        cond = stars == F.lit(value)
-        star_category = F.when(cond, label) if star_category is None else star_category.when(cond, label)
-    star_category = star_category.otherwise(L.NO_RATING)
-    score = engagement_score(F.col("useful_votes"), F.col("funny_votes"), F.col("cool_votes"))
-    staged = silver.select("*", score.alias("_score"))
-    tier = (
-        F.when(F.col("_score") >= 20, L.ENGAGEMENT_TIERS[0][1])
-        .when(F.col("_score") >= 5, L.ENGAGEMENT_TIERS[1][1])
-        .when(F.col("_score") > 0, L.ENGAGEMENT_LOW)
-        .otherwise(L.ENGAGEMENT_NONE)
-    )
-    return staged.select(
-        "review_id",
-        "user_id",
-        "business_id",
-        F.date_format(d, "yyyyMMdd").cast("int").alias("review_date_key"),
-        d.alias("review_date"),
-        F.year(d).alias("review_year"),
-        F.quarter(d).alias("review_quarter"),
-        F.month(d).alias("review_month"),
-        F.date_format(d, "yyyy-MM").alias("review_year_month"),
-        stars.alias("stars"),
-        star_category.alias("star_category"),
-        (stars >= 4).alias("is_positive"),
-        (stars <= 2).alias("is_negative"),
-        (stars == 3).alias("is_neutral"),
-        "review_text",
-        "review_text_length",
-        "review_word_count",
-        ladder(F.col("review_word_count"), L.LENGTH_BUCKETS, L.LENGTH_LOWEST).alias(
-            "review_length_category"
-        ),
-        "useful_votes",
-        "funny_votes",
-        "cool_votes",
-        "total_votes",
-        "has_engagement",
-        F.round(F.col("_score"), 2).cast("decimal(26,2)").alias("engagement_score"),
-        tier.alias("engagement_tier"),
+    shaped = review_engagement(review_length_bucket(review_sentiment(review_date_parts(silver))))
+    return shaped.select(
+        "review_id", "user_id", "business_id", "review_date_key", "review_date", "review_year",
+        "review_quarter", "review_month", "review_year_month", "stars", "star_category",
+        "is_positive", "is_negative", "is_neutral", "review_text", "review_text_length",
+        "review_word_count", "review_length_category", "useful_votes", "funny_votes",
+        "cool_votes", "total_votes", "has_engagement", "engagement_score", "engagement_tier",
     )

@@ -76,6 +76,11 @@ class LayerPlans:
         return gold.dim_business(winners)
 
 
+def table_preview(df: DataFrame, n: int = 10) -> DataFrame:
+    """Up to ``n`` rows of a table, any ones, as a check after loading."""
+    return df.limit(n)
+
+
 SILVER_NAMES = {feed: FEEDS[feed][3] for feed in FEEDS}
 RAW_NAMES = {feed: FEEDS[feed][1] for feed in FEEDS}
 

@@ -25,6 +25,7 @@ from reviewyard.operators.current_state import (
 from reviewyard.operators import silver as silver_ops
 from reviewyard.plans import reports
 from reviewyard.plans.build import LayerPlans, Warehouse
+from reviewyard.plans.build import table_preview as preview
 from reviewyard.session import configure_session, work_root
 from reviewyard.sources.landing import landing_list as list_landings
 from reviewyard.sources.landing import FEEDS, read_history, read_landing
@@ -321,7 +322,7 @@ def silver_review(spark: SparkSession, folder: str) -> DataFrame:
 
 def table_preview(spark: SparkSession, folder: str, n: int = 10) -> DataFrame:
     """Up to ``n`` rows of the freshly built silver review table."""
-    return silver_review(spark, folder).limit(n)
+    return preview(silver_review(spark, folder), n)
 
 
 def _gold(spark: SparkSession, folder: str, feed: str, name: str) -> DataFrame:

@@ -124,3 +124,14 @@ def test_dim_date(spark):
     assert sat.year_quarter == "2018-Q3" and sat.week_of_year == 27
     assert gold.dim_date(spark, dt.date(2035, 1, 1)).count() == 10000
     assert gold.calendar_end(dt.date(2035, 1, 1)) == dt.date(2031, 5, 18)
+
+
+def test_stage_functions_take_parameters(spark):
+    df = spark.createDataFrame([(["Tea House", "Books"],), ([],), (None,)], "categories array<string>")
+    flagged = gold.business_type_flags(df, {"is_tea": ["tea"], "is_book": ["book"]}).collect()
+    assert [(r.is_tea, r.is_book) for r in flagged] == [(True, True), (False, False), (None, None)]
+    profiled = gold.business_category_profile(df).collect()
+    assert [(r.primary_category, r.category_count) for r in profiled] == [("Tea House", 2), (None, 0), (None, 0)]
+    words = spark.createDataFrame([(5,), (30,)], "review_word_count int")
+    out = gold.review_length_bucket(words, buckets=[(10, "long")]).select("review_length_category")
+    assert [r[0] for r in out.collect()] == ["Very Short (< 20 words)", "long"]
