@@ -243,27 +243,10 @@ class RawTable:
         ``history`` is an earlier ledger (path, content_key, status); its
         LOADED entries count as loaded too.
         """
-        stamp = load_time(loaded_at)
-        # One row per landing: small next to the lines, and used by both writes.
-        todo = self.pending(files, history).cache()
-        stage = f"{self.staging}/{uuid.uuid4().hex}"
-        validated = validated_lines(todo, lines)
-        # One pass over the new lines: valid rows and rejects land side by side.
-        written = raw_rows(validated, stamp, keep_rejects=True)
-        written.write.mode("error").partitionBy("valid").parquet(f"{stage}/lines")
-        counts = line_counts(
-            self.spark.read.schema("_stg_file_id bigint, valid boolean")
-            .parquet(f"{stage}/lines")
-            .select(F.col("_stg_file_id").alias("file_id"), F.col("valid").alias("is_valid"))
-        )
-        entries = file_report(
-            todo.select("file_id", "feed", "path", "content_key", "last_modified"), counts
-        ).withColumn("loaded_at", F.lit(stamp).cast("timestamp"))
-        entries.select(*LEDGER_SCHEMA.fieldNames()).write.mode("error").parquet(f"{stage}/files")
-        target = f"{self.path}/load-{len(self._loads()) + 1:06d}-{uuid.uuid4().hex[:8]}"
-        fs.rename(self.spark, stage, target)
-        todo.unpersist()
-        return self.spark.read.schema(LEDGER_SCHEMA).parquet(f"{target}/files")
+        return load_feeds({self.name: (self, files, lines)}, loaded_at, history)[self.name]
+
+    def _next_load(self) -> str:
+        return f"{self.path}/load-{len(self._loads()) + 1:06d}-{uuid.uuid4().hex[:8]}"
 
     def replace(self) -> None:
         """Empty the table and forget its ledger, keeping the declared schema.
@@ -272,3 +255,73 @@ class RawTable:
         entries are no longer read.
         """
         fs.mkdirs(self.spark, f"{self.base}/gen-{self.generation + 1:06d}")
+
+
+def load_feeds(
+    targets: dict[str, tuple[RawTable, DataFrame, DataFrame]],
+    loaded_at: dt.datetime | None = None,
+    history: DataFrame | None = None,
+) -> dict[str, DataFrame]:
+    """Load several raw tables in one pass: ``{name: (table, landings, lines)}``.
+
+    All new lines are parsed in one job and written once, split by table and
+    validity; the ledger entries of every table follow in a second job. Each
+    table's load folder (rows, rejects and ledger entries) is then committed
+    by its own rename, so each table's load is still all or nothing, and a
+    rerun after a failure skips exactly the tables already committed.
+    Returns each table's ledger entries for this load.
+    """
+    first = next(iter(targets.values()))[0]
+    spark = first.spark
+    stamp = load_time(loaded_at)
+    stage = f"{first.root}/_staging/load-{uuid.uuid4().hex}"
+    todos, parts = {}, []
+    for name, (table, files, lines) in targets.items():
+        # One row per landing: small next to the lines, and used by both writes.
+        todo = table.pending(files, history).cache()
+        todos[name] = todo
+        rows = raw_rows(validated_lines(todo, lines), stamp, keep_rejects=True)
+        parts.append(rows.withColumn("_table", F.lit(name)))
+    written = parts[0]
+    for part in parts[1:]:
+        written = written.unionByName(part)
+    # One pass over the new lines: valid rows and rejects land side by side.
+    written.write.mode("error").partitionBy("_table", "valid").parquet(f"{stage}/lines")
+    stored = (
+        spark.read.schema("_stg_file_id bigint, _table string, valid boolean")
+        .parquet(f"{stage}/lines")
+        .select(F.col("_stg_file_id").alias("file_id"), F.col("valid").alias("is_valid"))
+    )
+    counts = line_counts(stored)
+    ledgers = []
+    for name, todo in todos.items():
+        entries = file_report(
+            todo.select("file_id", "feed", "path", "content_key", "last_modified"), counts
+        ).withColumn("loaded_at", F.lit(stamp).cast("timestamp"))
+        ledgers.append(entries.select(*LEDGER_SCHEMA.fieldNames()).withColumn("_table", F.lit(name)))
+    ledger = ledgers[0]
+    for part in ledgers[1:]:
+        ledger = ledger.unionByName(part)
+    ledger.write.mode("error").partitionBy("_table").parquet(f"{stage}/files")
+
+    out = {}
+    for name, (table, _, _) in targets.items():
+        own = f"{stage}/{name}"
+        fs.mkdirs(spark, f"{own}/lines")
+        for part in ("lines", "files"):
+            src = f"{stage}/{part}/_table={name}"
+            dst = f"{own}/{part}" if part == "files" else f"{own}/lines"
+            if fs.exists(spark, src):
+                if part == "lines":
+                    for child in fs.list_dirs(spark, src, "valid="):
+                        fs.rename(spark, f"{src}/{child}", f"{dst}/{child}")
+                else:
+                    fs.rename(spark, src, dst)
+        if not fs.exists(spark, f"{own}/files"):
+            spark.createDataFrame([], LEDGER_SCHEMA).write.parquet(f"{own}/files")
+        target = table._next_load()
+        fs.rename(spark, own, target)
+        out[name] = spark.read.schema(LEDGER_SCHEMA).parquet(f"{target}/files")
+    for todo in todos.values():
+        todo.unpersist()
+    return out

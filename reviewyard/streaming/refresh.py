@@ -22,7 +22,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from reviewyard import fs
 from reviewyard.operators import gold, silver
-from reviewyard.operators.bronze import RAW_SCHEMA, load_time
+from reviewyard.operators.bronze import RAW_SCHEMA, load_feeds, load_time
 from reviewyard.plans.build import SILVER_NAMES, Warehouse
 from reviewyard.sources.landing import FEEDS
 from reviewyard.streaming.sources import LineFetcher, landing_stream
@@ -54,11 +54,14 @@ class RawIngest:
         stamp = load_time()
         # A micro-batch lists a bounded number of landings (maxFilesPerTrigger).
         listed = batch.select("feed", "file_id").collect()
+        targets = {}
         for feed in self.feeds:
             ids = sorted({row.file_id for row in listed if row.feed == feed})
             if ids:
-                files = batch.where(F.col("feed") == feed)
-                self.warehouse.raw[feed].load(files, self.fetchers[feed](ids), stamp)
+                table = self.warehouse.raw[feed]
+                targets[table.name] = (table, batch.where(F.col("feed") == feed), self.fetchers[feed](ids))
+        if targets:
+            load_feeds(targets, stamp)
 
 
 class Refresh:
