@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from reviewyard import fs
 from reviewyard.operators import gold, silver
-from reviewyard.operators.bronze import RawTable, bronze_rows, load_feeds, load_time
+from reviewyard.operators.bronze import RawTable, bronze_rows, load_time
 from reviewyard.operators.current_state import current_silver_rows
 from reviewyard.sources.landing import FEEDS, Landing, read_landing
 from reviewyard.session import configure_session
@@ -126,12 +126,10 @@ class Warehouse:
                  history: DataFrame | None = None, feeds=tuple(FEEDS)) -> DataFrame:
         """Append newly landed files of each feed; return this run's ledger entries."""
         stamp = load_time(loaded_at)
-        loaded = load_feeds(
-            {RAW_NAMES[feed]: (self.raw[feed], landing.feed_files(feed), landing.feed_lines(feed))
-             for feed in feeds},
-            stamp, history,
-        )
-        entries = list(loaded.values())
+        entries = [
+            self.raw[feed].load(landing.feed_files(feed), landing.feed_lines(feed), stamp, history)
+            for feed in feeds
+        ]
         out = entries[0]
         for part in entries[1:]:
             out = out.unionByName(part)
