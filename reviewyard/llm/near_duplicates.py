@@ -10,8 +10,8 @@ Groups of copies may be huge, so pairs are never listed within a group:
 
 1. Texts with equal sets are one node.
 2. In each bucket of a band, every node is compared with the smallest one.
-3. Only nodes that are still apart from the bucket's main component are then compared with the
-   rest of the bucket, so that no link is lost.
+3. Only nodes that are still apart from the main component of those they met are then compared
+   with the others, so that no link is lost.
 """
 
 from __future__ import annotations
@@ -159,28 +159,41 @@ def _confirmed(work: Workspace, pairs: DataFrame, nodes: DataFrame, docs: DataFr
     return both.where(100 * common >= percent * union).select("a", "b")
 
 
-def _apart(members: DataFrame, nodes: DataFrame, found: DataFrame, percent: int) -> DataFrame:
-    """Pairs that share a bucket but no component yet, and whose register bits nearly agree."""
+def _links_apart(work: Workspace, stars: DataFrame, nodes: DataFrame, found: DataFrame, docs: DataFrame,
+                 width: int, percent: int) -> DataFrame:
+    """Links between nodes that met in a bucket but share no component yet.
+
+    All nodes that were compared with the same one form a group. The joins compare within it, but
+    return only nodes with a likely partner, and then only links that full sets confirm.
+    """
     wanted = percent / 100
-    labelled = (members.join(found, members.node == found.node, "left").drop(found.node)
-                .withColumn("component", F.coalesce("component", "node")))
-    main = (labelled.groupBy("bucket")
+    members = stars.select(F.col("a").alias("group"), F.col("b").alias("node"))
+    members = members.unionByName(stars.select(F.col("a").alias("group"), F.col("a").alias("node")).distinct())
+    labelled = (members.join(found, "node", "left")
+                .select("group", "node", F.coalesce("component", "node").alias("component")))
+    main = (labelled.groupBy("group")
             .agg(F.min("component").alias("low"), F.max("component").alias("high"),
                  F.min(F.struct("node", "component"))["component"].alias("main"))
-            .where("low != high").select("bucket", "main"))
-    rows = (labelled.join(main, "bucket")
-            .join(nodes.select(F.col("doc_id").alias("node"), "n_shingles", "bits0", "bits1", "bits2"), "node"))
-    a, b = rows.where("component != main").alias("x"), rows.alias("y")
+            .where("low != high").select("group", "main"))
+    rows = work.keep(labelled.join(main, "group").join(
+        nodes.select(F.col("doc_id").alias("node"), "n_shingles", "bits0", "bits1", "bits2"), "node"), "apart")
+
     differ = sum((F.bit_count(F.col(f"x.bits{i}").bitwiseXOR(F.col(f"y.bits{i}"))) for i in range(3)), F.lit(0))
     least = F.least("x.n_shingles", "y.n_shingles")
     # A register that differs flips its bit half of the time.
     spread = F.sqrt(wanted * (1 - wanted) / 4 / F.least(least, F.lit(REGISTERS)) + (1 - wanted) / 4 / REGISTERS)
-    pairs = a.join(b, (F.col("x.bucket") == F.col("y.bucket"))
-                   & (F.col("x.component") != F.col("y.component"))
-                   & ((F.col("y.component") == F.col("y.main")) | (F.col("x.node") < F.col("y.node")))
-                   & (100 * least >= percent * F.greatest("x.n_shingles", "y.n_shingles"))
-                   & (differ <= REGISTERS * ((1 - wanted) / 2 + DEVIATIONS * spread)))
-    return pairs.select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")).distinct()
+    likely = ((F.col("x.group") == F.col("y.group")) & (F.col("x.component") != F.col("y.component"))
+              & (100 * least >= percent * F.greatest("x.n_shingles", "y.n_shingles"))
+              & (differ <= REGISTERS * ((1 - wanted) / 2 + DEVIATIONS * spread)))
+    near = work.keep(rows.alias("x").join(rows.alias("y"), likely, "left_semi"), "near")
+    sets = docs.join(near.select(F.col("node").alias("doc_id")).distinct(), "doc_id", "left_semi").mapInArrow(
+        partial(_sets, width=width), "doc_id long, shingles array<long>")
+    full = near.join(sets.withColumnRenamed("doc_id", "node"), "node")
+    common = F.size(F.array_intersect("x.shingles", "y.shingles"))
+    same = (100 + percent) * common >= percent * (F.col("x.n_shingles") + F.col("y.n_shingles"))
+    once = (F.col("y.component") == F.col("y.main")) | (F.col("x.node") < F.col("y.node"))
+    links = full.where("component != main").alias("x").join(full.alias("y"), likely & once & same)
+    return links.select(F.col("x.node").alias("a"), F.col("y.node").alias("b"))
 
 
 def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
@@ -204,12 +217,11 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
 
     rows = nodes.select(F.col("doc_id").alias("node"), F.explode("bands").alias("bucket"))
     shared = rows.groupBy("bucket").agg(F.min("node").alias("first"), F.max("node").alias("last"))
-    members = work.keep(rows.join(shared.where("first != last").select("bucket", "first"), "bucket"), "members")
-
-    stars = members.where("node != first").select(F.col("first").alias("a"), F.col("node").alias("b")).distinct()
+    stars = work.keep(rows.join(shared.where("first != last").select("bucket", "first"), "bucket")
+                      .where("node != first").select(F.col("first").alias("a"), F.col("node").alias("b")).distinct(), "stars")
     links = work.keep(_confirmed(work, stars, nodes, docs, width, percent), "links")
     found = connected_components(work, links, "a", "b")
-    rest = _confirmed(work, _apart(members, nodes, found, percent), nodes, docs, width, percent)
+    rest = _links_apart(work, stars, nodes, found, docs, width, percent)
     found = connected_components(work, links.unionByName(rest), "a", "b")
 
     moved = (groups.join(found, "node", "left").where("copies > 1 or component is not null")
