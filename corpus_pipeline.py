@@ -18,9 +18,7 @@ from reviewyard.llm.toxicity import score_toxicity
 
 
 def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    """Drop documents by id. The ids are written first, so that Spark knows how few they are."""
-    rejected = Workspace(docs.sparkSession).keep(rejected.select("doc_id"), "rejected")
-    return docs.join(rejected, "doc_id", "left_anti").select(docs.columns)
+    return Workspace(docs.sparkSession).pick(docs, rejected.select("doc_id"), inside=False)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -64,7 +64,7 @@ def take_snapshot(work: Workspace, texts: DataFrame) -> Snapshot:
     return Snapshot(texts, work.keep(filters, "filters"), buckets)
 
 
-def known_texts(batch: DataFrame, snapshot: Snapshot, docs: DataFrame) -> DataFrame:
+def known_texts(work: Workspace, batch: DataFrame, snapshot: Snapshot, docs: DataFrame) -> DataFrame:
     """Texts of ``batch`` that the snapshot holds: ``digest``, its ``first_id`` and the ``keep_id`` there.
 
     ``batch`` has one row per distinct text (``digest``, ``first_id``), so no bucket can be hot.
@@ -72,8 +72,9 @@ def known_texts(batch: DataFrame, snapshot: Snapshot, docs: DataFrame) -> DataFr
     positive = (batch.select("digest", "first_id", _bucket(snapshot.buckets).alias("bucket")).groupBy("bucket")
                 .cogroup(snapshot.filters.groupBy("bucket"))
                 .applyInArrow(_screen, "digest binary, first_id long"))
-    same = positive.join(snapshot.texts.select("digest", "keep_id"), "digest")
-    text = docs.select("doc_id", normalised(F.col("text")).alias("text"))
+    same = work.keep(positive.join(snapshot.texts.select("digest", "keep_id"), "digest"), "same")
+    needed = work.pick(docs, same.select(F.explode(F.array("first_id", "keep_id")).alias("doc_id")))
+    text = needed.select("doc_id", normalised(F.col("text")).alias("text"))
     return (same.join(text.toDF("first_id", "new_text"), "first_id")
             .join(text.toDF("keep_id", "old_text"), "keep_id")
             .where("new_text = old_text").select("digest", "first_id", "keep_id"))
@@ -103,7 +104,7 @@ def exact_duplicates(docs: DataFrame) -> DataFrame:
 
     snapshot = take_snapshot(work, distinct(digests.where(F.col("doc_id") <= middle), "keep_id"))
     batch = work.keep(distinct(digests.where(F.col("doc_id") > middle), "first_id"), "batch")
-    known = known_texts(batch, snapshot, docs)
+    known = known_texts(work, batch, snapshot, docs)
     placed = batch.join(known.drop("first_id"), "digest", "left").select(
         "digest", F.coalesce("keep_id", "first_id").alias("keep_id"), "copies")
     groups = (snapshot.texts.unionByName(placed).groupBy("digest", "keep_id")

@@ -150,8 +150,8 @@ def _confirmed(work: Workspace, pairs: DataFrame, nodes: DataFrame, docs: DataFr
     likely = work.keep(
         sized.select("a", "b", F.least("n_a", "n_b").alias("least"), "registers_a", "registers_b")
         .mapInArrow(partial(_may_reach, percent=percent), "a long, b long"), "likely")
-    needed = likely.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    sets = work.keep(docs.join(needed, "doc_id", "left_semi")
+    needed = likely.select(F.explode(F.array("a", "b")).alias("doc_id"))
+    sets = work.keep(work.pick(docs, needed)
                      .mapInArrow(partial(_sets, width=width), "doc_id long, shingles array<long>"), "sets")
     both = likely.join(sets.toDF("a", "set_a"), "a").join(sets.toDF("b", "set_b"), "b")
     common = F.size(F.array_intersect("set_a", "set_b"))
@@ -186,7 +186,7 @@ def _links_apart(work: Workspace, stars: DataFrame, nodes: DataFrame, found: Dat
               & (100 * least >= percent * F.greatest("x.n_shingles", "y.n_shingles"))
               & (differ <= REGISTERS * ((1 - wanted) / 2 + DEVIATIONS * spread)))
     near = work.keep(rows.alias("x").join(rows.alias("y"), likely, "left_semi"), "near")
-    sets = docs.join(near.select(F.col("node").alias("doc_id")).distinct(), "doc_id", "left_semi").mapInArrow(
+    sets = work.pick(docs, near.select(F.col("node").alias("doc_id"))).mapInArrow(
         partial(_sets, width=width), "doc_id long, shingles array<long>")
     full = near.join(sets.withColumnRenamed("doc_id", "node"), "node")
     common = F.size(F.array_intersect("x.shingles", "y.shingles"))

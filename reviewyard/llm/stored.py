@@ -5,6 +5,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from reviewyard.session import work_root
 
@@ -27,3 +28,19 @@ class Workspace:
         path = self.path(name)
         frame.write.parquet(path)
         return self.spark.read.schema(frame.schema).parquet(path)
+
+    def pick(self, rows: DataFrame, ids: DataFrame, inside: bool = True) -> DataFrame:
+        """Rows whose ``doc_id`` is among those of ``ids``, or with ``inside`` false the others.
+
+        The ids become words of 64 bits, a small fraction of the ids themselves. So Spark can
+        broadcast them where it would have to shuffle the texts for a join by id.
+        """
+        def bit(doc_id):
+            return doc_id.cast("long").bitwiseAND(F.lit(63)).cast("int")
+
+        words = ids.where("doc_id is not null").groupBy(F.shiftright(F.col("doc_id").cast("long"), 6).alias("picked_word"))
+        words = self.keep(words.agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), bit(F.col("doc_id"))))
+                                    .alias("picked_bits")), "picked")
+        found = rows.join(words, F.shiftright(rows.doc_id.cast("long"), 6) == words.picked_word, "left")
+        picked = F.call_function("shiftright", words.picked_bits, bit(rows.doc_id)).bitwiseAND(F.lit(1)) == 1
+        return found.where(F.coalesce(picked, F.lit(False)) == F.lit(inside)).select(*(rows[x] for x in rows.columns))
