@@ -46,3 +46,9 @@ def list_dirs(spark: SparkSession, path: str, prefix: str = "") -> list[str]:
         if status.isDirectory()
     ]
     return sorted(name for name in names if name.startswith(prefix))
+
+
+def matches(spark: SparkSession, pattern: str) -> bool:
+    """Whether any file or folder matches a path pattern."""
+    fs, hpath = _fs(spark, pattern)
+    return bool(fs.globStatus(hpath))

@@ -47,17 +47,3 @@ def has_key(record: Column | str, key: str) -> Column:
 def is_object(record: Column | str) -> Column:
     col = F.col(record) if isinstance(record, str) else record
     return F.coalesce(F.schema_of_variant(col).startswith("OBJECT"), F.lit(False))
-
-
-def variant_extract(df, spec: dict[str, tuple[str, str]], record: str = "raw_data"):
-    """Typed columns from top-level keys: ``{column: (key, type)}``.
-
-    Type ``int`` rounds half away from zero, ``variant`` keeps the subtree;
-    a missing key gives NULL.
-    """
-    def one(key: str, kind: str) -> Column:
-        if kind == "int":
-            return vint(record, key)
-        return vget(record, key, kind)
-
-    return df.select(*[one(key, kind).alias(column) for column, (key, kind) in spec.items()])

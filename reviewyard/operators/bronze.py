@@ -21,7 +21,6 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.errors import AnalysisException
 
 from reviewyard import fs
 from reviewyard.functions.json import with_parsed
@@ -62,6 +61,7 @@ LEDGER_SCHEMA = T.StructType(
         T.StructField("lines_loaded", T.LongType()),
         T.StructField("lines_rejected", T.LongType()),
         T.StructField("status", T.StringType()),
+        T.StructField("outcome", T.StringType()),
         T.StructField("loaded_at", T.TimestampType()),
     ]
 )
@@ -75,21 +75,6 @@ def load_time(at: dt.datetime | None = None) -> dt.datetime:
     return stamp
 
 
-def spread(lines: DataFrame) -> DataFrame:
-    """Spread a small input over all cores before parsing.
-
-    Parsing is the costly step. An input with fewer scan partitions than the
-    cluster has cores (one small file) is redistributed; a large input
-    already has many more partitions and is left as it is.
-    """
-    if lines.isStreaming:
-        return lines
-    cores = lines.sparkSession.sparkContext.defaultParallelism
-    if lines.rdd.getNumPartitions() < cores:
-        return lines.repartition(cores)
-    return lines
-
-
 def validated_lines(files: DataFrame, lines: DataFrame) -> DataFrame:
     """Lines of the given landings, parsed, with an ``is_valid`` flag and landing columns.
 
@@ -97,7 +82,7 @@ def validated_lines(files: DataFrame, lines: DataFrame) -> DataFrame:
     bounded by its size, so no join key is hot.
     """
     listing = files.select("file_id", "path", "content_key", "last_modified")
-    return with_parsed(spread(lines).join(listing, "file_id"))
+    return with_parsed(lines.join(listing, "file_id"))
 
 
 def raw_rows(validated: DataFrame, loaded_at: dt.datetime, keep_rejects: bool = False) -> DataFrame:
@@ -186,12 +171,9 @@ class RawTable:
         return f"{self.path}/load-*/lines/valid=true"
 
     def _read(self, schema: T.StructType, glob: str) -> DataFrame:
-        if not self._loads():
-            return self.spark.createDataFrame([], schema)
-        try:
-            return self.spark.read.schema(schema).parquet(glob)
-        except AnalysisException:
+        if not fs.matches(self.spark, glob):
             return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(glob)
 
     def rows(self) -> DataFrame:
         """All raw rows, with lineage columns."""
@@ -206,7 +188,10 @@ class RawTable:
         return self._read(QUARANTINE_SCHEMA, f"{self.path}/load-*/lines/valid=false")
 
     def ledger(self) -> DataFrame:
-        """One entry per landing loaded, with its line counts and status."""
+        """One entry per landing loaded, with its line counts.
+
+        ``status`` is LOADED for every committed landing; ``outcome`` tells whether lines were rejected.
+        """
         return self._read(LEDGER_SCHEMA, f"{self.path}/load-*/files")
 
     def loaded_keys(self) -> DataFrame:
@@ -258,7 +243,8 @@ class RawTable:
         )
         entries = file_report(
             todo.select("file_id", "feed", "path", "content_key", "last_modified"), counts
-        ).withColumn("loaded_at", F.lit(stamp).cast("timestamp"))
+        ).withColumnRenamed("status", "outcome").withColumns(
+            {"status": F.lit("LOADED"), "loaded_at": F.lit(stamp).cast("timestamp")})
         entries.select(*LEDGER_SCHEMA.fieldNames()).write.mode("error").parquet(f"{stage}/files")
         target = f"{self.path}/load-{len(self._loads()) + 1:06d}-{uuid.uuid4().hex[:8]}"
         fs.rename(self.spark, stage, target)

@@ -79,21 +79,6 @@ REVIEW_STATE = ["user_id", "business_id", "stars", "review_date", "useful_votes"
                 "funny_votes", "cool_votes"]
 
 
-def business_current_state(silver_business: DataFrame) -> DataFrame:
-    """One current row per business id from silver rows with their source line."""
-    renamed = silver_business.withColumnRenamed("stars", "current_stars").withColumnRenamed(
-        "review_count", "current_review_count"
-    )
-    return present(latest_versions(renamed, "business_id", BUSINESS_STATE), "business_id",
-                   BUSINESS_STATE)
-
-
-def review_current_state(silver_review: DataFrame) -> DataFrame:
-    """One current row per review id from silver rows with their source line."""
-    return present(latest_versions(silver_review, "review_id", REVIEW_STATE), "review_id",
-                   REVIEW_STATE)
-
-
 def current_silver_rows(silver: DataFrame, id_col: str) -> DataFrame:
     """The whole winning silver row per id (all columns), for dimensions of current records."""
     payload = [c for c in silver.columns if c != id_col]
@@ -112,21 +97,30 @@ class CurrentStateTable:
     def _versions(self) -> list[str]:
         return [
             name for name in fs.list_dirs(self.spark, self.path, "v-")
-            if fs.exists(self.spark, f"{self.path}/{name}/_SUCCESS")
+            if fs.exists(self.spark, f"{self.path}/{name}/files/_SUCCESS")
         ]
 
-    def state(self) -> DataFrame | None:
+    def _read(self, part: str) -> DataFrame | None:
         found = self._versions()
-        if not found:
-            return None
-        return self.spark.read.parquet(f"{self.path}/{found[-1]}")
-
-    def upsert(self, candidates: DataFrame) -> DataFrame:
-        """Merge ``latest_versions``-shaped rows; a known id is replaced if the new row is later."""
-        old = self.state()
-        merged = candidates if old is None else merge_versions(
-            old.unionByName(candidates), self.id_col, self.payload
-        )
+        return self.spark.read.parquet(f"{self.path}/{found[-1]}/{part}") if found else None
+
+    def state(self) -> DataFrame | None:
+        return self._read("rows")
+
+    def merge(self, rows: DataFrame) -> DataFrame:
+        """Merge silver rows (with their source line); a known id is replaced if the new row is later.
+
+        Source files that were merged before are left out, so a repeated merge changes nothing.
+        """
+        old, merged_files = self.state(), self._read("files")
+        if merged_files is not None:
+            rows = rows.join(merged_files, "_stg_file_id", "left_anti")
+        merged = latest_versions(rows, self.id_col, self.payload)
+        files = rows.select("_stg_file_id").distinct()
+        if old is not None:
+            merged = merge_versions(old.unionByName(merged), self.id_col, self.payload)
+            files = files.unionByName(merged_files)
         target = f"{self.path}/v-{len(self._versions()) + 1:06d}-{uuid.uuid4().hex[:8]}"
-        merged.write.mode("error").parquet(target)
-        return self.spark.read.parquet(target)
+        merged.write.mode("error").parquet(f"{target}/rows")
+        files.write.mode("error").parquet(f"{target}/files")  # completes the version
+        return self.spark.read.parquet(f"{target}/rows")

@@ -17,16 +17,17 @@ from reviewyard.functions import labels as L
 from reviewyard.functions.labels import ladder
 
 CALENDAR_START = dt.date(2004, 1, 1)
-CALENDAR_MAX_DAYS = 10_000
-DEFAULT_AS_OF = dt.date(2024, 12, 31)
 
 
 def _dec(value: str) -> Column:
     return F.lit(Decimal(value))
 
 
-def _as_date(as_of: dt.date | str) -> Column:
-    return F.lit(as_of if isinstance(as_of, dt.date) else dt.date.fromisoformat(as_of))
+def as_of_day(as_of: dt.date | str | None) -> dt.date:
+    """The given day, or today in UTC."""
+    if as_of is None:
+        return dt.datetime.now(dt.timezone.utc).date()
+    return as_of if isinstance(as_of, dt.date) else dt.date.fromisoformat(as_of)
 
 
 def _contains_any(haystack: Column, words: list[str]) -> Column:
@@ -104,10 +105,10 @@ def influence_score(fans: Column, compliments: Column, reviews: Column, friends:
     )
 
 
-def user_tenure(df: DataFrame, as_of: dt.date | str = DEFAULT_AS_OF,
+def user_tenure(df: DataFrame, as_of: dt.date | str | None = None,
                 since: str = "member_since", buckets=L.TENURE_BUCKETS) -> DataFrame:
     """Add tenure_days, tenure_years (difference of calendar years) and tenure_bucket."""
-    day = _as_date(as_of)
+    day = F.lit(as_of_day(as_of))
     years = (F.year(day) - F.year(F.col(since))).cast("int")
     return df.withColumns({
         "tenure_days": F.datediff(day, F.col(since)).cast("int"),
@@ -135,7 +136,7 @@ def user_review_frequency(df: DataFrame, bands=L.REVIEW_FREQUENCY) -> DataFrame:
     return df.withColumn("review_frequency_category", frequency)
 
 
-def dim_user(silver: DataFrame, as_of: dt.date | str = DEFAULT_AS_OF) -> DataFrame:
+def dim_user(silver: DataFrame, as_of: dt.date | str | None = None) -> DataFrame:
     """One row per silver user row: tenure, influence, review frequency and totals as of ``as_of``."""
     shaped = user_review_frequency(user_influence(user_tenure(silver, as_of)))
     return shaped.select(
@@ -154,30 +155,26 @@ def dim_user(silver: DataFrame, as_of: dt.date | str = DEFAULT_AS_OF) -> DataFra
     )
 
 
-def calendar_end(as_of: dt.date | str = DEFAULT_AS_OF,
-                 start: dt.date = CALENDAR_START,
-                 max_days: int = CALENDAR_MAX_DAYS) -> dt.date:
-    """Last calendar day: a year after ``as_of``, capped at ``max_days`` from ``start``."""
-    day = as_of if isinstance(as_of, dt.date) else dt.date.fromisoformat(as_of)
+def calendar_end(as_of: dt.date | str | None = None) -> dt.date:
+    """Last calendar day: a year after ``as_of``."""
+    day = as_of_day(as_of)
     try:
-        year_later = day.replace(year=day.year + 1)
+        return day.replace(year=day.year + 1)
     except ValueError:
-        year_later = day.replace(year=day.year + 1, day=28)
-    return min(year_later, start + dt.timedelta(days=max_days - 1))
+        return day.replace(year=day.year + 1, day=28)
 
 
 def dim_date(
     spark: SparkSession,
-    as_of: dt.date | str = DEFAULT_AS_OF,
+    as_of: dt.date | str | None = None,
     start: dt.date = CALENDAR_START,
-    max_days: int = CALENDAR_MAX_DAYS,
 ) -> DataFrame:
-    """One row per day from ``start`` to a year after ``as_of``, at most ``max_days`` rows.
+    """One row per day from ``start`` to a year after ``as_of``.
 
     Sunday is day 0 and the weekend is days 0 and 6; weeks are ISO weeks.
-    The table is bounded by ``max_days``, so it is always safe to broadcast.
+    It grows by 366 rows a year at most, so it is always safe to broadcast.
     """
-    end = calendar_end(as_of, start, max_days)
+    end = calendar_end(as_of)
     days = (end - start).days + 1
     d = F.col("date_value")
     dow = (F.dayofweek(d) - 1).cast("int")

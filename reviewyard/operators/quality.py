@@ -128,10 +128,14 @@ def feed_quality_summary(landing: Landing) -> DataFrame:
 
 
 def canonical_json(value: F.Column) -> F.Column:
-    """JSON text equal for equal values: sorted keys, no spacing, numbers without trailing zeros."""
+    """JSON text equal for equal values: sorted keys, no spacing, numbers without trailing zeros.
+
+    Each pattern first matches whole strings and puts them back as they are.
+    """
     text = minified(value)
-    text = F.regexp_replace(text, r"([:\[,]-?\d+)\.0+([,\]}])", "$1$2")
-    return F.regexp_replace(text, r"([:\[,]-?\d+\.\d*?[1-9])0+([,\]}])", "$1$2")
+    string = r'("(?:[^"\\]++|\\.)*+")'
+    text = F.regexp_replace(text, string + r"|(-?\d+)\.0+(?=[,\]}]|$)", "$1$2")
+    return F.regexp_replace(text, string + r"|(-?\d+\.\d*?[1-9])0+(?=[,\]}]|$)", "$1$2")
 
 
 def duplicate_record_report(raw_by_feed: dict[str, DataFrame]) -> DataFrame:

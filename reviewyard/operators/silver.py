@@ -64,7 +64,7 @@ def silver_business(raw: DataFrame, keep_source: bool = False) -> DataFrame:
         vget(R, "longitude", "decimal(11,7)").alias("longitude"),
         vget(R, "stars", "decimal(2,1)").alias("stars"),
         vint(R, "review_count").alias("review_count"),
-        (vint(R, "is_open") == 1).alias("is_open"),
+        (vget(R, "is_open", "double") == 1).alias("is_open"),
         vsub(R, "attributes").alias("attributes"),
         category_tokens(vget(R, "categories", "string")).alias("categories"),
         vsub(R, "hours").alias("hours"),

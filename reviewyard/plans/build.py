@@ -21,14 +21,13 @@ from reviewyard.operators.current_state import current_silver_rows
 from reviewyard.sources.landing import FEEDS, Landing, read_landing
 from reviewyard.session import configure_session
 
-DEFAULT_AS_OF = gold.DEFAULT_AS_OF
 
 
 class LayerPlans:
     """Raw, silver and gold DataFrames of one landing area, computed on demand."""
 
     def __init__(self, spark: SparkSession, landing: Landing,
-                 loaded_at: dt.datetime | None = None, as_of: dt.date | str = DEFAULT_AS_OF):
+                 loaded_at: dt.datetime | None = None, as_of: dt.date | str | None = None):
         self.spark = spark
         self.landing = landing
         self.loaded_at = load_time(loaded_at)
@@ -160,7 +159,7 @@ class Warehouse:
             typed = silver.SILVER_BY_FEED[feed](self.raw[feed].rows())
             self.write_table("silver", SILVER_NAMES[feed], typed)
 
-    def build_gold(self, as_of: dt.date | str = DEFAULT_AS_OF, names=tuple(GOLD)) -> None:
+    def build_gold(self, as_of: dt.date | str | None = None, names=tuple(GOLD)) -> None:
         """Rebuild gold tables from silver; ``dim_user`` is computed as of ``as_of``."""
         builders = {
             "dim_business": lambda: gold.dim_business(self.table("silver", "business")),
@@ -204,7 +203,7 @@ class Warehouse:
             + [("gold", name) for name in self.GOLD]
         )
 
-    def full_build(self, landing: Landing, as_of: dt.date | str = DEFAULT_AS_OF,
+    def full_build(self, landing: Landing, as_of: dt.date | str | None = None,
                    loaded_at: dt.datetime | None = None) -> DataFrame:
         """Load new landings, rebuild silver and gold, and report each table's row count."""
         self.load_raw(landing, loaded_at)

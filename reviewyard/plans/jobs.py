@@ -19,7 +19,6 @@ from reviewyard.operators.current_state import (
     BUSINESS_STATE,
     REVIEW_STATE,
     CurrentStateTable,
-    latest_versions,
     present,
 )
 from reviewyard.operators import silver as silver_ops
@@ -367,7 +366,7 @@ def _current_state(spark: SparkSession, folder: str, feed: str, id_col: str,
     for old, new in rename.items():
         rows = rows.withColumnRenamed(old, new)
     state = CurrentStateTable(spark, wh.path("gold", f"{id_col}_current"), id_col, payload)
-    merged = state.upsert(latest_versions(rows, id_col, payload))
+    merged = state.merge(rows)
     return present(merged, id_col, payload)
 
 

@@ -59,7 +59,7 @@ silver_business AS (
          j->>'city' AS city, j->>'state' AS state, j->>'postal_code' AS postal_code,
          (j->>'latitude')::DECIMAL(10,7) AS latitude, (j->>'longitude')::DECIMAL(11,7) AS longitude,
          (j->>'stars')::DECIMAL(2,1) AS stars, {_int('review_count')} AS review_count,
-         {_int('is_open')} = 1 AS is_open,
+         (j->>'is_open')::DOUBLE = 1 AS is_open,
          json_exists(j, '$.attributes') AS has_attributes, json_exists(j, '$.hours') AS has_hours,
          {_tokens("regexp_replace(j->>'categories', ',\\s*', ',', 'g')")} AS categories,
          path AS _source_file, file_id, line_no, last_modified

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reviewyard.functions.aggregates import mean, percent_2dp, share
-from reviewyard.operators.gold import CALENDAR_START, DEFAULT_AS_OF, calendar_end
+from reviewyard.operators.gold import CALENDAR_START, calendar_end
 
 
 def _on_calendar(fact: DataFrame, dim_date: DataFrame, *cols: str) -> DataFrame:
@@ -328,10 +328,10 @@ def engagement_by_star_category(fact: DataFrame) -> DataFrame:
     )
 
 
-def calendar_dropped_reviews(fact: DataFrame, as_of: dt.date | str = DEFAULT_AS_OF,
+def calendar_dropped_reviews(fact: DataFrame, as_of: dt.date | str | None = None,
                              start: dt.date = CALENDAR_START) -> DataFrame:
     """Fact rows the calendar join drops, by reason: no date, before it, after it."""
-    end = calendar_end(as_of, start)
+    end = calendar_end(as_of)
     d = F.col("review_date")
     reason = (
         F.when(d.isNull(), "no_date")

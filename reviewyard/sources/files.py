@@ -17,7 +17,7 @@ import hashlib
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 LISTING_SCHEMA = ("file_id bigint, path string, feed string, size_bytes bigint, "
@@ -111,6 +111,11 @@ def list_landed_files(spark: SparkSession, root: str, prefix: str | None = None,
     )
 
 
+def encoded_path(path: Column) -> Column:
+    """A relative path for use in a URI: slashes stay, a space becomes ``%20``."""
+    return F.replace(F.replace(F.url_encode(path), F.lit("+"), F.lit("%20")), F.lit("%2F"), F.lit("/"))
+
+
 def read_landed_lines(spark: SparkSession, root: str, listing: DataFrame,
                       partitions: int | None = None) -> DataFrame:
     """Lines (file_id, line_no, raw) of the landings in ``listing`` (paths relative to ``root``)."""
@@ -119,7 +124,7 @@ def read_landed_lines(spark: SparkSession, root: str, listing: DataFrame,
         "uri", F.concat(F.lit(base + "/"), F.col("path")))
     # Local paths are opened as plain paths; other schemes need encoded URIs.
     if "://" in base and not base.startswith("file:"):
-        files = files.withColumn("uri", F.concat(F.lit(base + "/"), F.url_encode("path")))
+        files = files.withColumn("uri", F.concat(F.lit(base + "/"), encoded_path(F.col("path"))))
     n = partitions or spark.sparkContext.defaultParallelism
     lines = files.select("uri", "path").repartition(n, "uri").mapInPandas(
         _lines, "path string, line_no int, raw string")

@@ -75,9 +75,10 @@ class Refresh:
     def _gen(self, feed: str) -> int:
         return self.wh.raw[feed].generation
 
-    def checkpoint(self, name: str, feed: str) -> str:
-        """Checkpoints belong to one raw generation; replacing the raw table resets them."""
-        return self.wh.path("_checkpoints", f"{name}-g{self._gen(feed):06d}")
+    def checkpoint(self, name: str, *feeds: str) -> str:
+        """Checkpoints belong to the raw generations of their feeds; replacing any of them resets them."""
+        generations = "-".join(f"g{self._gen(feed):06d}" for feed in feeds)
+        return self.wh.path("_checkpoints", f"{name}-{generations}")
 
     def sink(self, layer: str, name: str, feed: str) -> str:
         return f"{self.wh.path(layer, name)}/stream-g{self._gen(feed):06d}"
@@ -94,7 +95,7 @@ class Refresh:
         writer = (
             landing_stream(self.spark, self.listing_dir, self.files_per_trigger)
             .writeStream.foreachBatch(fn)
-            .option("checkpointLocation", self.checkpoint("raw_" + "_".join(feeds), feeds[0]))
+            .option("checkpointLocation", self.checkpoint("raw_" + "_".join(feeds), *feeds))
         )
         return self._trigger(writer, every).start()
 
@@ -117,6 +118,7 @@ class Refresh:
         name, derive = GOLD_BY_FEED[feed]
         source = (
             self.spark.readStream.schema(silver_schema(self.spark, feed))
+            .option("maxFileAge", "36500d")
             .parquet(self.sink("silver", SILVER_NAMES[feed], feed))
         )
         writer = (
@@ -131,7 +133,7 @@ class Refresh:
     def catch_up_raw(self, feeds=tuple(FEEDS)) -> None:
         self.start_raw(feeds).awaitTermination()
 
-    def catch_up_derived(self, feeds=tuple(FEEDS), as_of: dt.date | str = gold.DEFAULT_AS_OF,
+    def catch_up_derived(self, feeds=tuple(FEEDS), as_of: dt.date | str | None = None,
                          recompute_users: bool = True) -> None:
         """Bring silver, then gold, up to the raw tables; recompute ``dim_user``.
 
@@ -144,7 +146,7 @@ class Refresh:
         if recompute_users and "users" in feeds:
             self.wh.rebuild_dim_user(self.table("silver", "user"), as_of)
 
-    def start(self, every: str, as_of: dt.date | str = gold.DEFAULT_AS_OF) -> list[StreamingQuery]:
+    def start(self, every: str, as_of: dt.date | str | None = None) -> list[StreamingQuery]:
         """Run every stream continuously, one trigger per ``every`` (for example "1 hour").
 
         The user dimension is recomputed in full after each batch of new
@@ -163,6 +165,7 @@ class Refresh:
 
         users = (
             self.spark.readStream.schema(silver_schema(self.spark, "users"))
+            .option("maxFileAge", "36500d")
             .parquet(self.sink("silver", SILVER_NAMES["users"], "users"))
             .writeStream.foreachBatch(recompute)
             .option("checkpointLocation", self.checkpoint("dim_user", "users"))
@@ -173,7 +176,7 @@ class Refresh:
     def _ensure_sink(self, feed: str) -> None:
         fs.mkdirs(self.spark, self.sink("silver", SILVER_NAMES[feed], feed))
 
-    def run(self, feeds=tuple(FEEDS), as_of: dt.date | str = gold.DEFAULT_AS_OF) -> DataFrame:
+    def run(self, feeds=tuple(FEEDS), as_of: dt.date | str | None = None) -> DataFrame:
         """Process everything landed so far and report each maintained table's row count."""
         self.catch_up_raw(feeds)
         self.catch_up_derived(feeds, as_of)

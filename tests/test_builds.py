@@ -11,9 +11,9 @@ def test_full_build_rerun_keeps_counts(spark, data_dir, scratch):
     folder = f"{data_dir}/odd"
     wh = Warehouse(spark, scratch)
     first = {(r.layer, r.table_name): r.row_count
-             for r in wh.full_build(read_landing(spark, folder)).collect()}
+             for r in wh.full_build(read_landing(spark, folder), "2024-12-31").collect()}
     second = {(r.layer, r.table_name): r.row_count
-              for r in wh.full_build(read_landing(spark, folder)).collect()}
+              for r in wh.full_build(read_landing(spark, folder), "2024-12-31").collect()}
     assert len(first) == 10 and first == second
     assert first[("gold", "dim_date")] == 8036
 

@@ -50,3 +50,15 @@ def test_list_and_load_plain_and_gzip(spark, scratch):
     assert {r._stg_file_name for r in table.table().collect()} == set(keys)
     table.load(landing.feed_files("reviews"), landing.feed_lines("reviews"))
     assert table.table().count() == 3
+
+
+def test_paths_in_uris_keep_slashes_and_spaces(spark):
+    from urllib.parse import unquote
+
+    from pyspark.sql import functions as F
+
+    from reviewyard.sources.files import encoded_path
+
+    path = "reviews/late backfill/_a+b %20é.json"
+    encoded = spark.createDataFrame([(path,)], "path string").select(encoded_path(F.col("path"))).first()[0]
+    assert encoded.startswith("reviews/late%20backfill/") and unquote(encoded) == path

@@ -122,8 +122,9 @@ def test_dim_date(spark):
     sun = cal.where("date_key = 20180708").first()
     assert sun.day_of_week == 0 and sun.is_weekend and not sun.is_weekday
     assert sat.year_quarter == "2018-Q3" and sat.week_of_year == 27
-    assert gold.dim_date(spark, dt.date(2035, 1, 1)).count() == 10000
-    assert gold.calendar_end(dt.date(2035, 1, 1)) == dt.date(2031, 5, 18)
+    later = gold.dim_date(spark, dt.date(2035, 1, 1))
+    assert later.where("date_value in ('2034-06-01', '2036-01-01')").count() == 2
+    assert gold.calendar_end() > dt.datetime.now(dt.timezone.utc).date()
 
 
 def test_stage_functions_take_parameters(spark):

@@ -34,8 +34,8 @@ def test_load_skips_bad_lines_and_repeat_uploads(spark, scratch):
     by_path = {(r.path, r.content_key): r for r in entries.collect()}
     assert set(by_path) == {("reviews/a.json", "k1"), ("reviews/b.json", "k2"),
                             ("reviews/b.json", "k3"), ("reviews/_hidden name.json", "k4")}
-    assert by_path[("reviews/a.json", "k1")].status == "PARTIALLY_LOADED"
-    assert by_path[("reviews/_hidden name.json", "k4")].status == "LOAD_FAILED"
+    assert by_path[("reviews/a.json", "k1")].outcome == "PARTIALLY_LOADED"
+    assert by_path[("reviews/_hidden name.json", "k4")].outcome == "LOAD_FAILED"
     rejects = {(r._stg_file_name, r._stg_line_no) for r in table.quarantine().collect()}
     assert rejects == {("reviews/a.json", 2), ("reviews/a.json", 3),
                        ("reviews/_hidden name.json", 1), ("reviews/_hidden name.json", 2)}
@@ -90,3 +90,15 @@ def test_load_error_report_statuses(spark):
     assert sorted(got.values()) == sorted([
         (4, 2, 2, "PARTIALLY_LOADED"), (1, 1, 0, "LOADED"), (4, 2, 2, "SKIPPED"),
         (2, 2, 0, "LOADED"), (2, 0, 2, "LOAD_FAILED")])
+
+
+def test_own_ledger_counts_as_history(spark, scratch):
+    """Files with bad lines are loaded too, so a new table that trusts the ledger loads nothing."""
+    landing = _landing(spark)
+    files, lines = landing.feed_files("reviews"), landing.feed_lines("reviews")
+    first = RawTable(spark, f"{scratch}/one", "reviews_raw")
+    first.load(files, lines)
+    second = RawTable(spark, f"{scratch}/two", "reviews_raw")
+    second.load(files, lines, history=first.ledger())
+    assert second.table().count() == 0
+    assert pending_files(landing.files, first.ledger()).count() == 0

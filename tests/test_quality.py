@@ -65,3 +65,14 @@ def test_rejected_line_kinds(spark):
            for r in quality.rejected_line_kinds(landing).collect()}
     assert got == {("reviews", "blank"): (3, 2), ("reviews", "trailing_text"): (2, 1),
                    ("reviews", "malformed"): (2, 1)}
+
+
+def test_canonical_json_leaves_strings_alone(spark):
+    from pyspark.sql import functions as F
+
+    from reviewyard.operators.quality import canonical_json
+
+    rows = [('{"a":"rated ,5.0, ok","b":4.0}',), ('{"b": 4, "a":"rated ,5.0, ok"}',), ('{"a":"rated ,5, ok","b":4.50}',)]
+    frame = spark.createDataFrame(rows, "raw string").select(canonical_json(F.parse_json("raw")).alias("text"))
+    assert [r.text for r in frame.collect()] == [
+        '{"a":"rated ,5.0, ok","b":4}', '{"a":"rated ,5.0, ok","b":4}', '{"a":"rated ,5, ok","b":4.5}']

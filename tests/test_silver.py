@@ -90,3 +90,9 @@ def test_user_typing(spark):
     u4 = rows["u4"]
     assert u4.friend_count is None and u4.is_elite is None and u4.review_count is None
     assert u4.fans == 0 and u4.average_stars is None
+
+
+def test_only_one_means_open(spark):
+    lines = [f'{{"business_id":"{i}","is_open":{value}}}' for i, value in enumerate(["1", "1.0", "1.4", "0", "2", "null"])]
+    rows = _silver(spark, "business", lines, silver_business).orderBy("business_id").collect()
+    assert [r.is_open for r in rows] == [True, True, False, False, False, None]
