@@ -60,7 +60,8 @@ def test_dim_user(spark):
         '{"user_id":"u3","review_count":5,"friends":"a","member_since":"2023-12-31"}',
         '{"user_id":"u4","review_count":5}',
     ]
-    rows = _rows(spark, "users", lines, silver_user, gold.dim_user, "user_id")
+    rows = _rows(spark, "users", lines, silver_user,
+                 lambda users: gold.dim_user(users, dt.date(2024, 12, 31)), "user_id")
     u1 = rows["u1"]
     assert (u1.tenure_years, u1.tenure_bucket) == (10, "Veteran (10+ years)")
     assert u1.user_influence_score == Decimal("100.00") and u1.user_engagement_tier == "Medium Influence"
