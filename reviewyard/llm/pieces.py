@@ -7,9 +7,9 @@ to that byte (Viterbi). The automaton reads all distinct words of a batch side b
 
 from __future__ import annotations
 
-import uuid
+import hashlib
 from collections.abc import Iterator
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 from functools import cached_property, partial
 
 import numpy as np
@@ -34,7 +34,7 @@ class Pieces:
     ids: np.ndarray
     scores: np.ndarray
     byte_ids: np.ndarray
-    key: str = field(default_factory=lambda: uuid.uuid4().hex)
+    key: str  # equal for equal models
 
     @cached_property
     def automaton(self) -> Automaton:
@@ -50,7 +50,8 @@ def read_pieces(model: str) -> Pieces:
     """
     spec = model_format.ModelProto()
     with open(model, "rb") as file:
-        spec.ParseFromString(file.read())
+        data = file.read()
+    spec.ParseFromString(data)
     kinds = model_format.ModelProto.SentencePiece
     byte_ids = np.full(256, -1, np.int32)
     texts, ids, scores = [], [], []
@@ -67,7 +68,7 @@ def read_pieces(model: str) -> Pieces:
     if spec.trainer_spec.model_type == model_format.TrainerSpec.BPE:
         ranks = np.arange(len(texts)) + RANK_SHIFT
         values = -np.log(ranks) - np.log(np.sum(1 / ranks))
-    return Pieces(texts, np.array(ids, np.int32), values, byte_ids)
+    return Pieces(texts, np.array(ids, np.int32), values, byte_ids, hashlib.sha256(data).hexdigest())
 
 
 class Automaton:
@@ -228,11 +229,18 @@ def decode(pieces: Pieces, ids: np.ndarray, counts: np.ndarray) -> pa.Array:
     return pa.StringArray.from_buffers(len(counts), pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(data))
 
 
-_known: dict[str, Pieces] = {}
+_latest: list[Pieces] = []
+
+
+def _built(pieces: Pieces) -> Pieces:
+    """The worker's own copy of ``pieces``, so that it builds an automaton once and holds no other."""
+    if not _latest or _latest[0].key != pieces.key:
+        _latest[:] = [pieces]
+    return _latest[0]
 
 
 def _encode_batches(batches: Iterator[pa.RecordBatch], pieces: Pieces) -> Iterator[pa.RecordBatch]:
-    pieces = _known.setdefault(pieces.key, pieces)  # a worker builds the automaton once
+    pieces = _built(pieces)
     for batch in arrow_text.slices(batches, "text"):
         texts = batch.column("text")
         ids, counts = encode(pieces, texts)
