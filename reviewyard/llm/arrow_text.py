@@ -9,7 +9,7 @@ import pyarrow as pa
 
 # Bytes of text handled at once. Every array below is a small multiple of it,
 # or of one text where that is longer.
-SLICE_BYTES = 2_000_000
+SLICE_BYTES = 1_000_000
 
 # Space, and tab to carriage return.
 _IS_SPACE = np.zeros(256, dtype=bool)
