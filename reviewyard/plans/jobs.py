@@ -19,6 +19,7 @@ from reviewyard.operators.current_state import (
     BUSINESS_STATE,
     REVIEW_STATE,
     CurrentStateTable,
+    latest_versions,
     present,
 )
 from reviewyard.operators import silver as silver_ops
