@@ -23,7 +23,9 @@ from reviewyard.operators.current_state import (
     present,
 )
 from reviewyard.operators import silver as silver_ops
-from reviewyard.plans import reports
+from reviewyard.operators.friends import friend_influence_rank as rank_friends
+from reviewyard.operators.user_history import UserHistory
+from reviewyard.plans import marts, reports
 from reviewyard.plans.build import LayerPlans, Warehouse
 from reviewyard.plans.build import table_preview as preview
 from reviewyard.session import configure_session, work_root
@@ -389,3 +391,50 @@ def file_lineage_counts(spark: SparkSession, folder: str) -> DataFrame:
                      "users": wh.table("silver", "user"),
                      "reviews": wh.table("silver", "review")}
     return quality.file_lineage_counts(wh.ledger(), raw, silver_tables)
+
+
+def review_detail_mart(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the wide review table and return it."""
+    p, wh = _plans(spark, folder), _warehouse(spark)
+    wh.write_table("gold", "review_detail", marts.review_detail_mart(
+        p.fact_review(), p.silver_business(keep_source=True), p.silver_user(keep_source=True), p.dim_date(), AS_OF))
+    return wh.table("gold", "review_detail")
+
+
+def business_rating_trend(spark: SparkSession, folder: str) -> DataFrame:
+    return marts.business_rating_trend(_plans(spark, folder).fact_review())
+
+
+def review_text_language_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """Scripts of all review texts, those of new markets included."""
+    columns = ["review_date", "review_text"]
+    landed = _plans(spark, folder).silver_review().select(columns)
+    lines = spark.read.schema("line_id bigint, raw string").parquet(f"{folder}/market_review_lines.parquet")
+    return marts.review_text_language_mix(landed.unionByName(marts.unlanded_reviews(lines).select(columns)))
+
+
+def friend_influence_rank(spark: SparkSession, folder: str) -> DataFrame:
+    return rank_friends(_plans(spark, folder).raw("users"), work_root(spark))
+
+
+def warehouse_table_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Build the warehouse, then profile every column of its silver and gold tables."""
+    wh = _warehouse(spark)
+    wh.load_raw(read_landing(spark, folder))
+    wh.build_silver()
+    wh.build_gold(AS_OF)
+    return marts.table_profiles({(layer, name): wh.table(layer, name) for layer, name in wh.all_tables()
+                                 if layer != "bronze" and name != "dim_date"})
+
+
+def user_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the users an earlier run had loaded, then the other landings, updating the history after each."""
+    wh = _warehouse(spark)
+    landing = read_landing(spark, folder)
+    history = UserHistory(spark, wh.path("gold", "user_history"))
+    files = landing.feed_files("users")
+    loaded = _history(spark, folder).where("status = 'LOADED'").select("path", "content_key").distinct()
+    for arrived in (files.join(loaded, ["path", "content_key"], "left_semi"), files):
+        wh.raw["users"].load(arrived, landing.feed_lines("users"))
+        history.update(silver_ops.silver_user(wh.raw["users"].rows(), keep_source=True))
+    return history.table()

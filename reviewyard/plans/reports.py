@@ -2,7 +2,7 @@
 
 Inputs are gold (or silver) DataFrames, so a report runs the same over
 freshly derived or stored tables. Joins to the calendar broadcast it: it
-holds at most 10,000 rows by construction. Joins from the review fact to
+grows by one row a day. Joins from the review fact to
 businesses or users aggregate the fact by key first, so a business or user
 holding a large share of all reviews adds one row per group, not a hot
 partition.
