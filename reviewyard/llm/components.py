@@ -49,3 +49,18 @@ def connected_components(work: Workspace, edges: DataFrame, a: str, b: str) -> D
             break
         before = after
     return edges.select("node", F.col("parent").alias("component"))
+
+
+def merge_components(work: Workspace, found: DataFrame, links: DataFrame, a: str, b: str) -> DataFrame:
+    """Join components of ``found`` that further ``links`` connect; returns the same columns.
+
+    Only the links' own components are followed, so few links cost little however large the
+    components are.
+    """
+    ends = links.select(a, b)
+    for end in (a, b):
+        label = found.select(F.col("node").alias(end), F.col("component").alias("label"))
+        ends = ends.join(label, end, "left").withColumn(end, F.coalesce("label", end)).drop("label")
+    joined = connected_components(work, ends, a, b)
+    moved = found.join(joined.toDF("component", "smaller"), "component", "left")
+    return moved.select("node", F.coalesce("smaller", "component").alias("component")).unionByName(joined)

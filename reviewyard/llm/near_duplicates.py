@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from reviewyard.llm import arrow_text
 from reviewyard.llm.arrow_text import mix
-from reviewyard.llm.components import connected_components
+from reviewyard.llm.components import connected_components, merge_components
 from reviewyard.llm.stored import Workspace
 
 BANDS = 32
@@ -222,7 +222,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     links = work.keep(_confirmed(work, stars, nodes, docs, width, percent), "links")
     found = connected_components(work, links, "a", "b")
     rest = _links_apart(work, stars, nodes, found, docs, width, percent)
-    found = connected_components(work, links.unionByName(rest), "a", "b")
+    found = merge_components(work, found, rest, "a", "b")
 
     moved = (groups.join(found, "node", "left").where("copies > 1 or component is not null")
              .select(*same, F.coalesce("component", "node").alias("component")))
