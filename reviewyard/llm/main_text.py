@@ -28,9 +28,10 @@ _RAW = {"script", "style", "textarea", "title", "iframe", "noembed", "noframes",
 _INLINE = {"a", "abbr", "acronym", "b", "bdi", "bdo", "big", "cite", "code", "data", "del", "dfn", "em", "font", "i",
            "ins", "kbd", "label", "mark", "q", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time",
            "tt", "u", "var"}
-_OUTSIDE = {"nav", "footer", "aside", "form", "button", "select", "dialog", "menu", "noscript", "template", "svg",
-            "math", "object", "audio", "video", "canvas", "head", "fieldset"}
+_NO_TEXT = {"button", "select", "noscript", "template", "svg", "math", "object", "audio", "video", "canvas", "head"}
+_OUTSIDE = {"nav", "footer", "aside", "form", "dialog", "menu", "fieldset"}
 _ARTICLE = {"article", "main"}
+_HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 # Words in class, id or role that mark what stands beside an article.
 _BESIDE = {"ad", "ads", "advert", "advertisement", "adverts", "alert", "aside", "banner", "breadcrumb", "breadcrumbs",
            "comment", "comments", "complementary", "consent", "contentinfo", "cookie", "cookies", "disqus", "footer",
@@ -38,30 +39,65 @@ _BESIDE = {"ad", "ads", "advert", "advertisement", "adverts", "alert", "aside",
            "notice", "pager", "pagination", "popup", "promo", "promoted", "promotion", "recommended", "related",
            "replies", "respond", "search", "share", "sharing", "sidebar", "signup", "social", "sponsor", "sponsored",
            "subscribe", "toolbar", "widget"}
+# Of these, what can be longer than the article it belongs to.
+_COMMENTS = {"comment", "comments", "disqus", "replies", "respond"}
+# A class that begins so tells what the element holds or lacks, not what it is.
+_HOLDS = {"has", "no", "with", "without"}
+_SENTENCE = 25  # characters; less is no text of its own
 _CLOSES_PARAGRAPH = {"dd", "dt", "li", "p"}
 _ALIKE = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
           "th": {"td", "th"}, "option": {"option"}}
 _LISTS = {"ul", "ol", "dl", "table"}
 
 
-def _is_beside(name: str, attributes: str, in_article: bool) -> bool:
+# What an element is by its name and attributes.
+_SHOWN, _BESIDE_ARTICLE, _APART, _NEVER = range(4)
+
+
+def _listed(attributes: str) -> set[str]:
+    """The words of ``_BESIDE`` that name an element."""
+    found = set()
+    for values in _HINTS.findall(attributes):
+        for value in "".join(values).split():
+            parts = [x.lower() for x in _NAME_PARTS.findall(value)]
+            if parts and parts[0] not in _HOLDS:
+                # Page builders call every part of an article their widget.
+                found |= {x for i, x in enumerate(parts) if x in _BESIDE and (x != "widget" or i == 0)}
+    return found
+
+
+def _kind(name: str, attributes: str, in_article: bool, at_top: bool) -> int:
+    """Whether an element looks like part of the article.
+
+    ``_BESIDE_ARTICLE`` and ``_APART`` are guesses that the sizes of the page's parts can overrule;
+    ``_APART`` is for hidden parts and reader comments, which may well be longer than the article.
+    """
+    if name in _RAW or name in _NO_TEXT:
+        return _NEVER
     if name in _OUTSIDE or (name == "header" and not in_article):
-        return True
+        return _APART if name == "dialog" else _BESIDE_ARTICLE
     if name in _ARTICLE and not in_article or name in ("html", "body") or not attributes:
-        return False
+        return _SHOWN
     if _HIDDEN.search(attributes):
-        return True
-    return any(part.lower() in _BESIDE
-               for found in _HINTS.findall(attributes) for part in _NAME_PARTS.findall("".join(found)))
+        return _APART
+    if name in _HEADINGS or name == "p" and not at_top:  # they share the fate of what holds them
+        return _SHOWN
+    words = _listed(attributes)
+    return _APART if words & _COMMENTS else _BESIDE_ARTICLE if words else _SHOWN
 
 
 class _Page:
-    """The page's elements, numbered in page order, and its blocks of text."""
+    """The page's elements, numbered in page order, and its blocks of text.
+
+    Text in elements that look like no part of the article is only measured, unless they are ``spared``.
+    """
 
-    def __init__(self, source: str):
-        self.names, self.parents = ["page"], [-1]
+    def __init__(self, source: str, spared: frozenset[int] = frozenset()):
+        self.names, self.parents, self.kinds = ["page"], [-1], [_SHOWN]
+        self.sizes = [0]  # characters directly in each element, without links
+        self._spared = spared
         self.blocks: list[tuple[int, str, float]] = []  # element, text, share of it in links
-        self._open, self._beside, self._article, self._links = [0], [False], [False], 0
+        self._open, self._beside, self._article, self._links = [0], [_SHOWN], [False], 0
         self._text: list[str] = []
         self._linked = 0
         at = 0
@@ -80,7 +116,11 @@ class _Page:
         self._flush()
 
     def _add(self, text: str) -> None:
-        if text and not self._beside[-1]:
+        if not text or self._beside[-1] == _NEVER:
+            return
+        if not self._links:
+            self.sizes[self._open[-1]] += len(text.strip())
+        if self._beside[-1] == _SHOWN:
             self._text.append(text)
             if self._links:
                 self._linked += len(text)
@@ -104,12 +144,15 @@ class _Page:
             self._flush()
             self._close_implied(name)
         number = len(self.names)
+        in_article = self._article[-1]
+        kind = _SHOWN if number in self._spared else _kind(
+            name, attributes, in_article, self.names[self._open[-1]] in ("page", "html", "body"))
         self.names.append(name)
         self.parents.append(self._open[-1])
-        in_article = self._article[-1]
-        beside = self._beside[-1] or name in _RAW or _is_beside(name, attributes, in_article)
+        self.kinds.append(kind)
+        self.sizes.append(0)
         self._open.append(number)
-        self._beside.append(beside)
+        self._beside.append(max(self._beside[-1], kind))
         self._article.append(in_article or name in _ARTICLE)
         self._links += name == "a"
 
@@ -142,6 +185,43 @@ class _Page:
         del self._open[depth:], self._beside[depth:], self._article[depth:]
 
 
+def _misjudged(page: _Page) -> frozenset[int]:
+    """Elements that look like no part of the article but hold it, or most of the text."""
+    names, parents, kinds = page.names, page.parents, page.kinds
+    if not any(kind in (_BESIDE_ARTICLE, _APART) for kind in kinds):
+        return frozenset()
+    sizes, around, scope = page.sizes[:], kinds[:], [0] * len(names)
+    marks = [int(kind != _SHOWN) for kind in kinds]
+    for x in range(1, len(names)):
+        parent = parents[x]
+        around[x] = max(around[x], around[parent])
+        marks[x] += marks[parent]
+        scope[x] = parent if names[parent] in _ARTICLE else scope[parent]
+    free = sum(size for size, kind in zip(sizes, around, strict=True) if kind == _SHOWN)
+    for x in range(len(names) - 1, 0, -1):
+        sizes[parents[x]] += sizes[x]
+
+    holders, article = set(), False
+    for tag in _ARTICLE:
+        # Teasers and comments can be articles too: they lie deeper in such elements, or are short beside the free text.
+        found = max((x for x in range(len(names)) if names[x] == tag and sizes[x]),
+                    key=lambda x: (sizes[x] / 4 ** min(marks[x], 9), -x), default=0)
+        if found and (around[found] == _SHOWN or sizes[found] * (1 if around[found] == _APART else 4) > free):
+            article = True
+            while found > 0:
+                holders.add(found)
+                found = parents[found]
+
+    def is_spared(x: int) -> bool:
+        if x in holders:
+            return True
+        if article and not scope[x] or 2 * sizes[x] <= sizes[scope[x]]:
+            return False
+        return kinds[x] == _BESIDE_ARTICLE or free < _SENTENCE
+
+    return frozenset(x for x, kind in enumerate(kinds) if kind in (_BESIDE_ARTICLE, _APART) and is_spared(x))
+
+
 def _best(page: _Page) -> set[int]:
     """The elements whose blocks are the article."""
     names, parents = page.names, page.parents
@@ -169,9 +249,12 @@ def main_text(source: str | None) -> str:
 
     White space within a block becomes one space, and character references are decoded. Menus,
     page headers and footers, sidebars, notices, adverts, forms, scripts and reader comments are
-    left out. Broken markup is read as far as it goes.
+    left out, but never an element that holds the article, whatever its name. Broken markup is read
+    as far as it goes.
     """
     page = _Page(source or "")
+    if spared := _misjudged(page):
+        page = _Page(source or "", spared)
     if not page.blocks:
         return ""
     chosen = _best(page)

@@ -35,6 +35,23 @@ def test_odd_pages(html, text):
     assert main_text(html) == text
 
 
+@pytest.mark.parametrize("around", [
+    '<div class="layout has-sidebar">{}</div>', '<div class="elementor-widget">{}</div>', '<div class="sidebar-layout">{}</div>',
+    "<form>{}</form>", '<form><div id="search-page"><fieldset>{}</fieldset></div></form>', '<div class="comments-open">{}</div>'])
+@pytest.mark.parametrize("tag", ["article", "div"])
+def test_article_is_kept_whatever_holds_it(around, tag):
+    article = f'<{tag}><h2 id="how-to-search">How to search</h2><p>Type a word, then press the key, and wait.</p></{tag}>'
+    page = '<body><nav><a href="/">Home</a></nav>' + around.format(article + '<div class="sidebar">Read this</div>') + "</body>"
+    assert main_text(page) == "How to search\nType a word, then press the key, and wait."
+
+
+def test_long_comments_stay_out():
+    comments = "<li><article><p>I disagree, strongly, with all of it.</p></article></li>" * 30
+    for tag in ("article", "div"):
+        page = f'<{tag}><p>A short text, which many people read, and few like.</p></{tag}><ol id="comments">{comments}</ol>'
+        assert main_text(page) == "A short text, which many people read, and few like."
+
+
 def test_deep_and_long_pages():
     assert main_text("<div>" * 5000 + "deep") == "deep"
     assert len(main_text("<article><p>" + "word, " * 100_000)) == 599_999
