@@ -2,7 +2,7 @@
 
 Every block of text passes points for its length and commas to the elements around it, fewer
 where much of the text is links. The element with the most points holds the article, together
-with those of its siblings that score well too.
+with those of its siblings that score well or read like text too, and short ones before them.
 """
 
 from __future__ import annotations
@@ -44,6 +44,10 @@ _COMMENTS = {"comment", "comments", "disqus", "replies", "respond"}
 # A class that begins so tells what the element holds or lacks, not what it is.
 _HOLDS = {"has", "no", "with", "without"}
 _SENTENCE = 25  # characters; less is no text of its own
+# Beside the best element, these are judged by their own text.
+_PROSE = {"p", "ul", "ol", "dl", "table", "blockquote", "pre", "figure", "section"}
+_PARAGRAPH = 80  # characters of a text that needs no full stop
+_MOST_LINKED = 0.25
 _CLOSES_PARAGRAPH = {"dd", "dt", "li", "p"}
 _ALIKE = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
           "th": {"td", "th"}, "option": {"option"}}
@@ -222,12 +226,12 @@ def _misjudged(page: _Page) -> frozenset[int]:
     return frozenset(x for x, kind in enumerate(kinds) if kind in (_BESIDE_ARTICLE, _APART) and is_spared(x))
 
 
-def _best(page: _Page) -> set[int]:
-    """The elements whose blocks are the article."""
+def _article(page: _Page) -> list[str]:
+    """The blocks that are the article."""
     names, parents = page.names, page.parents
     points = [0.0] * len(names)
     for element, text, linked in page.blocks:
-        while names[element] in _INLINE or names[element] in _CLOSES_PARAGRAPH or re.fullmatch("h[1-6]", names[element]):
+        while names[element] in _INLINE or names[element] in _CLOSES_PARAGRAPH or names[element] in _HEADINGS:
             element = parents[element]
         own = (1 + text.count(",") + min(len(text) / 100, 3)) * (1 - linked)
         for share in (1, 2, 3, 6):
@@ -237,11 +241,46 @@ def _best(page: _Page) -> set[int]:
             element = parents[element]
     best = max(range(len(names)), key=lambda x: (points[x], -x))
     above = best
-    while above > 0:
-        if names[above] in _ARTICLE:
-            return {above}
+    while above > 0 and names[above] not in _ARTICLE:
         above = parents[above]
-    return {x for x in range(len(names)) if x == best or parents[x] == parents[best] and points[x] >= 0.2 * points[best] > 0}
+    if above > 0 or best == 0:
+        return [text for (_, text, _), part in zip(page.blocks, _parts(page, parents[above]), strict=True) if part == above]
+
+    blocks = [0] * len(names)
+    for element, _, _ in page.blocks:
+        blocks[element] += 1
+    for x in range(len(names) - 1, 0, -1):
+        blocks[parents[x]] += blocks[x]
+    enough = 0.2 * points[best]
+    while parents[best] > 0 and blocks[parents[best]] == blocks[best]:  # a mere wrapper has the siblings
+        best = parents[best]
+
+    siblings: dict[int, list[tuple[str, float]]] = {}
+    for i, ((element, text, linked), part) in enumerate(zip(page.blocks, _parts(page, parents[best]), strict=True)):
+        if part >= 0:
+            siblings.setdefault(part, []).append((text, linked))
+        elif element == parents[best]:  # text between the siblings
+            siblings[-1 - i] = [(text, linked)]
+    kept, waiting = [], []
+    for part, found in siblings.items():
+        size = sum(len(text) for text, _ in found)
+        linked = sum(len(text) * share for text, share in found) / size
+        reads_well = (part < 0 or names[part] in _PROSE) and (
+            size >= _PARAGRAPH and linked < _MOST_LINKED or not linked and found[-1][0].endswith((".", "!", "?", "…", "。")))
+        if part == best or part >= 0 and points[part] >= enough > 0 or reads_well:
+            kept += [*waiting, *(text for text, _ in found)]
+            waiting = []
+        elif linked < _MOST_LINKED:  # a title or short section, kept if more of the article follows
+            waiting += [text for text, _ in found]
+    return kept
+
+
+def _parts(page: _Page, parent: int) -> list[int]:
+    """For each block, the child of ``parent`` that holds it, or -1."""
+    part = [-1] * len(page.names)
+    for x, above in enumerate(page.parents):
+        part[x] = x if above == parent else part[above] if above >= 0 else -1
+    return [part[element] for element, _, _ in page.blocks]
 
 
 def main_text(source: str | None) -> str:
@@ -255,14 +294,7 @@ def main_text(source: str | None) -> str:
     page = _Page(source or "")
     if spared := _misjudged(page):
         page = _Page(source or "", spared)
-    if not page.blocks:
-        return ""
-    chosen = _best(page)
-    inside = [False] * len(page.names)
-    for number, parent in enumerate(page.parents):
-        inside[number] = number in chosen or (parent >= 0 and inside[parent])
-    kept = [text for element, text, _ in page.blocks if inside[element]]
-    return "\n".join(kept)
+    return "\n".join(_article(page)) if page.blocks else ""
 
 
 def _extract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

@@ -52,6 +52,18 @@ def test_long_comments_stay_out():
         assert main_text(page) == "A short text, which many people read, and few like."
 
 
+def test_titles_leads_and_short_sections_beside_the_text_stay():
+    long = "<p>Many words, with commas, make a long text, and so it goes on, and on, and on.</p>" * 9
+    page = f"""<body><div><h1>Title</h1><p>A lead paragraph.</p><div class="text">{long}</div><h2>More</h2>
+        <div><p>Short part</p></div><section><h2>End</h2><p>That was all.</p></section>
+        <h3>Elsewhere</h3><p><a href="/x">Another page.</a></p></div></body>"""
+    lines = main_text(page).split("\n")
+    assert lines[:2] == ["Title", "A lead paragraph."] and lines[11:13] == ["More", "Short part"]
+    assert lines[13:] == ["End", "That was all."]
+    page = f'<body><div><h1>Title</h1><div><div class="text">{long}</div></div></div></body>'
+    assert main_text(page).startswith("Title\nMany words")
+
+
 def test_deep_and_long_pages():
     assert main_text("<div>" * 5000 + "deep") == "deep"
     assert len(main_text("<article><p>" + "word, " * 100_000)) == 599_999
