@@ -57,8 +57,7 @@ class Network:
     def train(cls, windows: list[tuple[str, str, str]], labels: np.ndarray, recall: float, epochs: int = 8) -> Network:
         """Fit on three quarters of the examples; calibrate on the rest.
 
-        The threshold is the highest that still finds the share ``recall`` of the positives there,
-        and at least one half.
+        The threshold is the highest that still finds the share ``recall`` of the positives there.
         """
         rng = np.random.default_rng(7)
         inputs = _columns(encode(windows)).astype(np.float32)
@@ -96,5 +95,5 @@ class Network:
         net.scale = (a, b)
         found = np.sort(1 / (1 + np.exp(-np.clip(a * raw[truth == 1] + b, -30, 30))))
         if len(found):
-            net.threshold = max(0.5, float(found[int((1 - recall) * len(found))]))
+            net.threshold = float(found[int((1 - recall) * len(found))])
         return net

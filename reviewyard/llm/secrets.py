@@ -1,7 +1,8 @@
 """Find secrets in texts: exact rules, and a character network for keys that no rule describes.
 
 One pass over the texts keeps what the rules find and every other candidate with its context. The
-network learns from a bounded sample of these findings and then judges all candidates.
+network learns from a bounded sample of the rules' findings, drawn keys and drawn harmless names, and
+then judges all candidates.
 """
 
 from __future__ import annotations
@@ -91,30 +92,65 @@ def _find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             names=["doc_id", "base", "others", "windows"])
 
 
+_ALPHABETS = [list(x) for x in (
+    "abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567",
+    "abcdefghijklmnopqrstuvwxyz0123456789", "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/")]
+_WORDS = """about account archive article build center chapter city company content data default document download element
+event family file final game government group guide health history house image index information international item
+journal language library light list local management market media message model music national network news number
+office order page paper people photo picture policy present press product program project public question report
+request research review school science section service session simple social source special sport start state story
+street student summer system table team test thumb title travel update upload user version video water window world
+arbeit bild deutschland geschichte gesellschaft seite strasse wissenschaft actualites developpement entreprise
+histoire voyage ciudad educacion noticias trabajo""".split()
+
+
+def _draw_key(rng: np.random.Generator) -> str:
+    return "".join(rng.choice(_ALPHABETS[int(rng.integers(4))], int(rng.integers(16, 44))))
+
+
+def _draw_harmless(rng: np.random.Generator) -> str:
+    """A path, file name, heading, identifier, date or row of signs."""
+    some = [str(x) for x in rng.choice(_WORDS, int(rng.integers(2, 6)))]
+    number = str(int(rng.integers(1, 10 ** int(rng.integers(1, 9)))))
+    date = f"{rng.integers(1990, 2040)}-{rng.integers(1, 13):02}-{rng.integers(1, 29):02}"
+    form = int(rng.integers(8))
+    if form == 0:
+        text = "/".join([*some[:2], date.replace("-", "/"), "-".join(some[2:])])
+    elif form == 1:
+        text = "".join(x.capitalize() for x in some) + number[:2] * int(rng.integers(2))
+    elif form == 2:
+        text = "_".join(some).upper() + "_" + number
+    elif form == 3:
+        text = date + "_" + number + "-" + "-".join(some[:2])
+    elif form == 4:
+        text = "-=_"[int(rng.integers(3))] * int(rng.integers(8, 30)) + number + "-" * int(rng.integers(8))
+    elif form == 5:
+        text = some[0] + "".join(x.capitalize() for x in some[1:]) + "/" + number
+    else:
+        text = "-_/"[int(rng.integers(3))].join([*some, number][:: int(rng.choice([1, -1]))])
+    return text if len(text) >= _LEAST["key"] else text + "-" + "-".join(_WORDS[:3])
+
+
 def train_network(findings: list[tuple[int, list[str]]]) -> Network:
-    """Learn from labelled findings (kind and window).
+    """Learn from findings (kind and window).
 
-    Keys found by name or prefix, and hexadecimal ones with letters, are secrets; runs of digits
-    and other candidates are not. As rules know few alphabets, as many secrets again are drawn
-    from letters and digits and put into the contexts at hand.
+    Keys found by name or prefix, and hexadecimal ones with letters, are secrets; runs of digits are
+    not. Nobody knows what the other candidates are, so they only lend their surroundings. As rules
+    know few alphabets, further keys are drawn, and twice as many harmless names, and all are put
+    into the surroundings at hand.
     """
     rng = np.random.default_rng(11)
     windows, labels = [], []
     for kind, (before, text, after) in findings:
-        windows.append((before, text, after))
-        labels.append(kind in (0, 1) or kind == 2 and not text.isdigit())
-    contexts = [(x[0], x[2]) for x in windows] or [("the key is ", " and more")]
-    alphabets = ["abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567",
-                 "abcdefghijklmnopqrstuvwxyz0123456789", "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/"]
-    syllables = ["ta", "ren", "mo", "li", "ver", "son", "an", "der", "qui", "el"]
-    for i in range(max(len(windows), 400)):
+        if kind != 3:
+            windows.append((before, text, after))
+            labels.append(kind in (0, 1) or not text.isdigit())
+    contexts = [(x[0], x[2]) for _, x in findings] or [("the key is ", " and more")]
+    for i in range(max(len(windows), 1500)):
         before, after = contexts[int(rng.integers(len(contexts)))]
-        if i % 2:
-            text = "".join(rng.choice(list(alphabets[i // 2 % 4]), int(rng.integers(16, 44))))
-        else:  # names with a number, such as hosts and versions
-            text = "-_"[i // 2 % 2].join("".join(rng.choice(syllables, 3)) for _ in range(3)) + str(int(rng.integers(1, 3000)))
-        windows.append((before, text, after))
-        labels.append(i % 2 == 1)
+        labels.append(i % 3 == 0)
+        windows.append((before, _draw_key(rng) if labels[-1] else _draw_harmless(rng), after))
     return Network.train(windows, np.array(labels, np.float32), RECALL)
 
 
@@ -140,7 +176,7 @@ def find_secrets(docs: DataFrame) -> DataFrame:
     The rules' findings always stay: values assigned to a password, token or key (``assign``),
     access key ids (``access``) and long hexadecimal strings (``hex``). The network adds other
     long keys (``key``) that overlap none of them. It learns from at most ``TRAINING_FINDINGS``
-    findings, chosen by a hash, and aims to find ``RECALL`` of the secrets.
+    findings, the rules' before others and else chosen by a hash, and aims to find ``RECALL`` of the secrets.
 
     Returns ``doc_id`` and two arrays of spans (``kind`` as a place in ``KINDS``, ``start``, ``end``
     in code points, end exclusive): ``base`` and ``added``.
@@ -151,7 +187,7 @@ def find_secrets(docs: DataFrame) -> DataFrame:
     spans = found.where("size(windows) > 0").select(
         "doc_id", F.explode(F.arrays_zip(F.concat("base", "others").alias("span"), F.col("windows").alias("window"))).alias("x"))
     chosen = (spans.select("doc_id", "x.span.kind", "x.span.start", "x.window")
-              .orderBy(F.xxhash64("doc_id", "start"), "doc_id", "start", "kind").limit(TRAINING_FINDINGS).collect())
+              .orderBy(F.col("kind") == 3, F.xxhash64("doc_id", "start"), "doc_id", "start", "kind").limit(TRAINING_FINDINGS).collect())
     network = train_network([(x["kind"], x["window"]) for x in chosen])
     return found.mapInArrow(partial(_judge, network=network), f"doc_id long, base array<{_SPAN}>, added array<{_SPAN}>")
 
