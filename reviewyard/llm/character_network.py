@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from itertools import islice
+
 import numpy as np
 
 WINDOW = 64
@@ -28,6 +31,18 @@ def encode(windows: list[tuple[str, str, str]]) -> np.ndarray:
     return np.concatenate([_CODES[codes], inside], axis=2)
 
 
+def _pieces(windows: list[tuple[str, str, str]]) -> Iterator[tuple[int, tuple[str, str, str]]]:
+    """Overlapping pieces of each candidate that :func:`encode` takes whole, with the candidate's number.
+
+    Any 16 characters in a row lie within one piece.
+    """
+    size, step = WINDOW // 2, WINDOW // 4
+    for i, (before, text, after) in enumerate(windows):
+        for start in range(0, max(len(text) - step, 1), step):
+            end = start + size
+            yield i, (text[start - step:start] if start else before, text[start:end], text[end:end + WINDOW] + after[:WINDOW])
+
+
 def _columns(inputs: np.ndarray) -> np.ndarray:
     view = np.lib.stride_tricks.sliding_window_view(inputs, _WIDTH, axis=1)
     return view.reshape(len(inputs), view.shape[1], -1)
@@ -46,23 +61,26 @@ class Network:
         return hidden, pooled, pooled @ top + offset
 
     def scores(self, windows: list[tuple[str, str, str]]) -> np.ndarray:
-        """Calibrated probabilities."""
-        out = [np.zeros(0)]
-        for start in range(0, len(windows), 512):
-            raw = self._forward(_columns(encode(windows[start:start + 512])))[2]
-            out.append(1 / (1 + np.exp(-np.clip(self.scale[0] * raw + self.scale[1], -30, 30))))
-        return np.concatenate(out)
+        """Calibrated probabilities: for each candidate, that of its likeliest piece."""
+        best = np.zeros(len(windows))
+        pieces = _pieces(windows)
+        while some := list(islice(pieces, 512)):
+            raw = self._forward(_columns(encode([x for _, x in some])))[2]
+            np.maximum.at(best, [i for i, _ in some], 1 / (1 + np.exp(-np.clip(self.scale[0] * raw + self.scale[1], -30, 30))))
+        return best
 
     @classmethod
     def train(cls, windows: list[tuple[str, str, str]], labels: np.ndarray, recall: float, epochs: int = 8) -> Network:
-        """Fit on three quarters of the examples; calibrate on the rest.
+        """Fit on the pieces of three quarters of the examples; calibrate on the rest.
 
         The threshold is the highest that still finds the share ``recall`` of the positives there.
         """
         rng = np.random.default_rng(7)
-        inputs = _columns(encode(windows)).astype(np.float32)
-        order = rng.permutation(len(windows))
-        held, used = order[::4], np.delete(order, np.s_[::4])
+        owners, pieces = zip(*_pieces(windows), strict=True)
+        inputs = _columns(encode(list(pieces))).astype(np.float32)
+        is_held = np.isin(owners, rng.permutation(len(windows))[::4])
+        used, tested = np.flatnonzero(~is_held), np.flatnonzero(is_held)
+        labels = labels[list(owners)]
         shapes = [(inputs.shape[2], _FILTERS), (_FILTERS,), (2 * _FILTERS,), ()]
         net = cls([(rng.normal(size=x) * (2 / max(x[0] if x else 1, 1)) ** 0.5 * (len(x) == 2 or x == shapes[2])).astype(np.float32)
                    if x else np.float32(0) for x in shapes])
@@ -87,13 +105,14 @@ class Network:
                     square[i] = 0.999 * square[i] + 0.001 * gradient**2
                     change = mean[i] / (1 - 0.9**step) / (np.sqrt(square[i] / (1 - 0.999**step)) + 1e-8)
                     net.weights[i] = (net.weights[i] - 0.005 * change).astype(np.float32)
-        raw, truth = net._forward(inputs[held])[2].astype(float), labels[held]
+        raw, truth = net._forward(inputs[tested])[2].astype(float), labels[tested]
         a, b = 1.0, 0.0
         for _ in range(200):  # logistic calibration of the raw output
             error = 1 / (1 + np.exp(-np.clip(a * raw + b, -30, 30))) - truth
             a, b = a - 0.05 * (error * raw).mean(), b - 0.05 * error.mean()
         net.scale = (a, b)
-        found = np.sort(1 / (1 + np.exp(-np.clip(a * raw[truth == 1] + b, -30, 30))))
+        secret = sorted({owners[x] for x in tested if labels[x] == 1})
+        found = np.sort(net.scores([windows[i] for i in secret]))
         if len(found):
             net.threshold = float(found[int((1 - recall) * len(found))])
         return net

@@ -77,15 +77,18 @@ _SPAN_TYPE = pa.list_(pa.struct([("kind", pa.int32()), ("start", pa.int64()), ("
 
 
 def _find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Spans, and for each of them (the rules' first) the text before, within and after it."""
+    """Spans, and for each of them (the rules' first) the text before, within and after it.
+
+    What the rules found is only learned from, so its beginning is enough.
+    """
     for batch in arrow_text.slices(batches, "text"):
         texts = batch.column("text")
         base, others = find_spans(texts)
         windows: list[list[list[str]]] = []
         for i, spans in enumerate(zip(base, others, strict=True)):
             text = (texts[i].as_py() or "") if spans[0] or spans[1] else ""
-            windows.append([[text[max(0, start - CONTEXT):start], text[start:end][:WINDOW], text[end:end + WINDOW]]
-                            for _, start, end in spans[0] + spans[1]])
+            windows.append([[text[max(0, start - CONTEXT):start], text[start:end if kind == 3 else min(end, start + WINDOW)],
+                             text[end:end + WINDOW]] for kind, start, end in spans[0] + spans[1]])
         as_rows = lambda lists: pa.array([[dict(zip(("kind", "start", "end"), x, strict=True)) for x in y] for y in lists], _SPAN_TYPE)
         yield pa.RecordBatch.from_arrays(
             [batch.column("doc_id"), as_rows(base), as_rows(others), pa.array(windows, pa.list_(pa.list_(pa.string())))],
@@ -155,13 +158,11 @@ def train_network(findings: list[tuple[int, list[str]]]) -> Network:
 
 
 def _judge(batches: Iterator[pa.RecordBatch], network: Network) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        rows = batch.to_pylist()
-        windows = [tuple(x) for row in rows for x in row["windows"]]
-        scores = network.scores(windows)
+    for batch in (whole.slice(start, 256) for whole in batches for start in range(0, whole.num_rows, 256)):
+        rows = batch.select(["others", "windows"]).to_pylist()
+        scores = network.scores([tuple(x) for row in rows if row["others"] for x in row["windows"][-len(row["others"]):]])
         at, added = 0, []
         for row in rows:
-            at += len(row["base"])
             added.append([x for x, score in zip(row["others"], scores[at:at + len(row["others"])], strict=True)
                           if score >= network.threshold])
             at += len(row["others"])
@@ -186,7 +187,8 @@ def find_secrets(docs: DataFrame) -> DataFrame:
     found = work.keep(rows.mapInArrow(_find, _FOUND), "findings")
     spans = found.where("size(windows) > 0").select(
         "doc_id", F.explode(F.arrays_zip(F.concat("base", "others").alias("span"), F.col("windows").alias("window"))).alias("x"))
-    chosen = (spans.select("doc_id", "x.span.kind", "x.span.start", "x.window")
+    chosen = (spans.select("doc_id", "x.span.kind", "x.span.start",
+                           F.transform("x.window", lambda x: F.substring(x, 1, WINDOW)).alias("window"))
               .orderBy(F.col("kind") == 3, F.xxhash64("doc_id", "start"), "doc_id", "start", "kind").limit(TRAINING_FINDINGS).collect())
     network = train_network([(x["kind"], x["window"]) for x in chosen])
     return found.mapInArrow(partial(_judge, network=network), f"doc_id long, base array<{_SPAN}>, added array<{_SPAN}>")
