@@ -73,7 +73,8 @@ class Network:
     def train(cls, windows: list[tuple[str, str, str]], labels: np.ndarray, recall: float, epochs: int = 8) -> Network:
         """Fit on the pieces of three quarters of the examples; calibrate on the rest.
 
-        The threshold is the highest that still finds the share ``recall`` of the positives there.
+        The threshold is the highest that still finds the share ``recall`` of the positives there,
+        both of those with digits and of those without, which are harder to tell.
         """
         rng = np.random.default_rng(7)
         owners, pieces = zip(*_pieces(windows), strict=True)
@@ -112,7 +113,8 @@ class Network:
             a, b = a - 0.05 * (error * raw).mean(), b - 0.05 * error.mean()
         net.scale = (a, b)
         secret = sorted({owners[x] for x in tested if labels[x] == 1})
-        found = np.sort(net.scores([windows[i] for i in secret]))
-        if len(found):
-            net.threshold = float(found[int((1 - recall) * len(found))])
+        found, digits = net.scores([windows[i] for i in secret]), np.array([any(map(str.isdigit, windows[i][1])) for i in secret], bool)
+        groups = [np.sort(x) for x in (found[digits], found[~digits]) if len(x)]
+        if groups:
+            net.threshold = min(float(x[int((1 - recall) * len(x))]) for x in groups)
         return net

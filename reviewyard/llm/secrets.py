@@ -32,6 +32,7 @@ _HEX = np.isin(np.arange(256), [ord(x) for x in "0123456789abcdef"])
 _DIGIT = np.isin(np.arange(256), [ord(x) for x in "0123456789"])
 _KEY = np.isin(np.arange(256), [ord(x) for x in "+/_=-"]) | _DIGIT
 _KEY[[*range(65, 91), *range(97, 123)]] = True
+_SMALL, _CAPITAL = (np.isin(np.arange(256), np.arange(x, x + 26)) for x in (97, 65))
 _LEAST = {"assign": 12, "access": 18, "hex": 16, "key": 16}
 
 Span = tuple[int, int, int]  # kind, start, end
@@ -48,7 +49,10 @@ def _cued(text: str) -> list[Span]:
 
 
 def find_spans(texts: pa.Array) -> tuple[list[list[Span]], list[list[Span]]]:
-    """The rules' spans of each text, and other runs of key characters with letters and digits."""
+    """The rules' spans of each text, and other runs of key characters that may be keys.
+
+    These have letters and digits, or a capital right after a small letter.
+    """
     data, offsets = arrow_text.flat(texts)
     point = np.concatenate([[0], np.cumsum((data & 0xC0) != 0x80)])  # code points before each byte
     plain = texts.fill_null("").to_pylist()
@@ -60,7 +64,8 @@ def find_spans(texts: pa.Array) -> tuple[list[list[Span]], list[list[Span]]]:
         if kind == 3:
             digits = np.concatenate([[0], np.cumsum(_DIGIT[data])])
             count = digits[ends] - digits[starts]
-            fits &= (count > 0) & (count < ends - starts)
+            turns = np.concatenate([[0], np.cumsum(_SMALL[data[:-1]] & _CAPITAL[data[1:]])])
+            fits &= (count > 0) & (count < ends - starts) | (turns[ends - 1] > turns[starts])
         first = point[offsets[owner[fits]]]
         for i, start, end in zip(owner[fits].tolist(), (point[starts[fits]] - first).tolist(),
                                  (point[ends[fits]] - first).tolist(), strict=True):
@@ -96,6 +101,7 @@ def _find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 _ALPHABETS = [list(x) for x in (
+    "abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ",
     "abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567",
     "abcdefghijklmnopqrstuvwxyz0123456789", "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/")]
 _WORDS = """about account archive article build center chapter city company content data default document download element
@@ -109,7 +115,9 @@ histoire voyage ciudad educacion noticias trabajo""".split()
 
 
 def _draw_key(rng: np.random.Generator) -> str:
-    return "".join(rng.choice(_ALPHABETS[int(rng.integers(4))], int(rng.integers(16, 44))))
+    """Short keys are harder to tell, so there are more of them, and more without digits."""
+    alphabet = _ALPHABETS[max(int(rng.integers(-1, len(_ALPHABETS))), 0)]
+    return "".join(rng.choice(alphabet, int(rng.integers(16, rng.integers(17, 45)))))
 
 
 def _draw_harmless(rng: np.random.Generator) -> str:
@@ -150,10 +158,14 @@ def train_network(findings: list[tuple[int, list[str]]]) -> Network:
             windows.append((before, text, after))
             labels.append(kind in (0, 1) or not text.isdigit())
     contexts = [(x[0], x[2]) for _, x in findings] or [("the key is ", " and more")]
-    for i in range(max(len(windows), 1500)):
+    for i in range(max(len(windows), 6000)):
         before, after = contexts[int(rng.integers(len(contexts)))]
         labels.append(i % 3 == 0)
-        windows.append((before, _draw_key(rng) if labels[-1] else _draw_harmless(rng), after))
+        text = _draw_key(rng) if labels[-1] else _draw_harmless(rng)
+        if i % 9 == 0:  # at the end of a path, of which a few characters are seen with the key
+            path, seen = _draw_harmless(rng) + "/", int(rng.integers(1, 17))
+            before, text = before + path[:-seen], (path[-seen:] + text)[:WINDOW // 2]
+        windows.append((before, text, after))
     return Network.train(windows, np.array(labels, np.float32), RECALL)
 
 
