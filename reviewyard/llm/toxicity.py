@@ -23,6 +23,7 @@ from reviewyard.llm.stored import Workspace
 
 TRAINING_ROWS = 12_000  # labelled rows used at most; a third of them only calibrates
 LEARNED_WORDS = 60
+INSULT_WEIGHT = 20  # without labels, one insult in 50 words scores a third
 STEM_BYTES = (4, 5, 6)
 NEAR_WORDS = 5
 
@@ -158,18 +159,27 @@ def score_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
     Reads ``doc_id`` and ``text`` of ``docs``, and ``doc_id`` and ``toxic`` (0 or 1, else ignored)
     of ``labels``; other columns are ignored. At most ``TRAINING_ROWS`` labelled rows, chosen by a
-    hash of doc_id, are learned from. A null text counts as empty. Without labels of both kinds,
-    every score is the share of toxic labels, 0 if there are none.
+    hash of doc_id, are learned from: half of each label, or all of the rarer one and more of the
+    other. A null text counts as empty. Without two labels of each kind, the listed insults alone
+    make the score.
 
     Returns ``doc_id`` and ``score``.
     """
     work = Workspace(docs.sparkSession)
     turn = F.xxhash64(F.col("doc_id").cast("long"), F.lit(5))
-    chosen = (labels.where("toxic in (0, 1) and doc_id is not null").groupBy("doc_id")
-              .agg(F.max("toxic").cast("int").alias("toxic")).orderBy(turn, "doc_id").limit(TRAINING_ROWS))
-    chosen = F.broadcast(work.keep(chosen, "labels"))
-    sample = work.keep(docs.select("doc_id", "text").join(chosen, "doc_id")
-                       .withColumn("fit", F.pmod(F.xxhash64("doc_id"), F.lit(3)) > 0), "sample")
+    labelled = work.keep(labels.where("toxic in (0, 1) and doc_id is not null").groupBy("doc_id")
+                         .agg(F.max("toxic").cast("int").alias("toxic")), "labelled")
+    total = {0: 0, 1: 0} | {x["toxic"]: x["count"] for x in labelled.groupBy("toxic").count().collect()}
+    taken = {x: min(total[x], max(TRAINING_ROWS // 2, TRAINING_ROWS - total[1 - x])) for x in total}
+    # Each row stands for as many labels as it was drawn from, so that scores keep to the true shares.
+    clean, toxic = (labelled.where(F.col("toxic") == x).orderBy(turn, "doc_id").limit(taken[x])
+                    .withColumn("weight", F.lit(total[x] / max(taken[x], 1))) for x in (0, 1))
+    chosen = F.broadcast(work.keep(clean.unionByName(toxic), "labels"))
+    sample = work.keep(docs.select("doc_id", "text").join(chosen, "doc_id"), "sample")
+    # A third of each label only calibrates.
+    part = F.xxhash64("doc_id")
+    ends = {x["toxic"]: x["end"] for x in sample.groupBy("toxic").agg(F.percentile_approx(part, 1 / 3).alias("end")).collect()}
+    fit = part > F.when(F.col("toxic") == 1, ends.get(1, 0)).otherwise(ends.get(0, 0))
     learned = _learn_words(sample)
     kind = docs.schema["doc_id"].dataType.simpleString()
 
@@ -178,15 +188,17 @@ def score_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
             partial(_feature_batches, learned=learned), f"doc_id {kind}, features array<double>")
         return found.withColumn("features", array_to_vector("features"))
 
-    rows = with_features(sample).join(sample.select("doc_id", "toxic", "fit"), "doc_id")
-    rows = work.keep(rows.select("fit", "features", F.col("toxic").cast("double").alias("label")), "features").coalesce(4)
+    rows = with_features(sample).join(sample.select("doc_id", "toxic", "weight", fit.alias("fit")), "doc_id")
+    rows = work.keep(rows.select("fit", "features", "weight", F.col("toxic").cast("double").alias("label")), "features").coalesce(4)
     known = {(x["fit"], x["label"]): x["count"] for x in rows.groupBy("fit", "label").count().collect()}
     if any(known.get((part, label), 0) == 0 for part in (True, False) for label in (0.0, 1.0)):
-        share = sum(n for (_, label), n in known.items() if label) / max(sum(known.values()), 1)
-        return docs.select("doc_id", F.lit(float(share)).alias("score"))
+        value = dict(zip(FEATURES, (F.get(vector_to_array("features"), i) for i in range(len(FEATURES))), strict=True))
+        signs = value["insults"] + 2 * value["near_reader"] + 2 * value["disguised"]
+        density = signs / F.exp(value["words"])
+        return with_features(docs).select("doc_id", (1 - F.exp(-INSULT_WEIGHT * density)).alias("score"))
     trees = GBTClassifier(maxIter=20, maxDepth=3, stepSize=0.2, minInstancesPerNode=3, seed=3).fit(rows.where("fit"))
     margin = vector_to_array("probability")[1]
-    held = trees.transform(rows.where("not fit")).select("label", margin.alias("margin"))
-    calibration = IsotonicRegression(featuresCol="margin", predictionCol="score").fit(held)
+    held = trees.transform(rows.where("not fit")).select("label", "weight", margin.alias("margin"))
+    calibration = IsotonicRegression(featuresCol="margin", predictionCol="score", weightCol="weight").fit(held)
     scored = trees.transform(with_features(docs)).select("doc_id", margin.alias("margin"))
     return calibration.transform(scored).select("doc_id", "score")
