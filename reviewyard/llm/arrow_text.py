@@ -89,6 +89,17 @@ def words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return runs(~_IS_SPACE[data], offsets)
 
 
+def spread(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """The places ``start, start + 1, ...`` of every range, one range after the other."""
+    return np.repeat(starts - (np.cumsum(counts) - counts), counts) + np.arange(int(counts.sum()))
+
+
+def exact_sums(cells: np.ndarray, values: np.ndarray, size: int) -> np.ndarray:
+    """Sum 64-bit integers per cell. Doubles would round large sums, so both halves are added apart."""
+    low = np.bincount(cells, values & 0xFFFFF, size).astype(np.int64)
+    return (np.bincount(cells, values >> 20, size).astype(np.int64) << 20) + low
+
+
 def _powers(kind: str, base: np.uint64, size: int) -> np.ndarray:
     known = _power_cache.get(kind)
     if known is None or len(known) < size:

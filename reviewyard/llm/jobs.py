@@ -14,6 +14,7 @@ from reviewyard.llm.mixing import mix_sources
 from reviewyard.llm.near_duplicates import near_duplicates
 from reviewyard.llm.neighbours import nearest_neighbours
 from reviewyard.llm.pieces import encode_documents
+from reviewyard.llm.ranked_search import search_documents
 from reviewyard.llm.secrets import KINDS, find_secrets
 from reviewyard.llm.sharding import shard_documents
 from reviewyard.llm.toxicity import score_toxicity
@@ -99,3 +100,8 @@ def sharded_documents(spark: SparkSession, folder: str) -> DataFrame:
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of every page."""
     return extract_main_text(_table(spark, folder, "pages"))
+
+
+def benchmark_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that share most with each benchmark item."""
+    return search_documents(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
