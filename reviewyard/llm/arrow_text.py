@@ -89,6 +89,11 @@ def words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return runs(~_IS_SPACE[data], offsets)
 
 
+def lower(data: np.ndarray) -> np.ndarray:
+    """The bytes with A to Z as a to z."""
+    return _LOWER[data]
+
+
 def spread(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """The places ``start, start + 1, ...`` of every range, one range after the other."""
     return np.repeat(starts - (np.cumsum(counts) - counts), counts) + np.arange(int(counts.sum()))

@@ -13,6 +13,7 @@ from reviewyard.llm.main_text import extract_main_text
 from reviewyard.llm.mixing import mix_sources
 from reviewyard.llm.near_duplicates import near_duplicates
 from reviewyard.llm.neighbours import nearest_neighbours
+from reviewyard.llm.phrases import mine_phrases
 from reviewyard.llm.pieces import encode_documents
 from reviewyard.llm.ranked_search import search_documents
 from reviewyard.llm.secrets import KINDS, find_secrets
@@ -105,3 +106,8 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_matches(spark: SparkSession, folder: str) -> DataFrame:
     """The ten documents that share most with each benchmark item."""
     return search_documents(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def common_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The two thousand closest phrases of each language."""
+    return mine_phrases(_table(spark, folder, "documents"))
