@@ -18,6 +18,7 @@ from reviewyard.llm.pieces import encode_documents
 from reviewyard.llm.ranked_search import search_documents
 from reviewyard.llm.secrets import KINDS, find_secrets
 from reviewyard.llm.sharding import shard_documents
+from reviewyard.llm.text_scores import score_texts
 from reviewyard.llm.toxicity import score_toxicity
 
 TOXIC_SCORE = 0.3
@@ -111,3 +112,8 @@ def benchmark_matches(spark: SparkSession, folder: str) -> DataFrame:
 def common_phrases(spark: SparkSession, folder: str) -> DataFrame:
     """The two thousand closest phrases of each language."""
     return mine_phrases(_table(spark, folder, "documents"))
+
+
+def scored_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The log-probability of every document, learned from six sevenths of them."""
+    return score_texts(_table(spark, folder, "documents"), F.crc32(F.col("doc_id").cast("string")) % 7 == 2)
