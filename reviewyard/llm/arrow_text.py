@@ -106,12 +106,14 @@ def exact_sums(cells: np.ndarray, values: np.ndarray, size: int) -> np.ndarray:
 
 
 def _powers(kind: str, base: np.uint64, size: int) -> np.ndarray:
+    """Powers of ``base``; only as many as a slice needs are kept for the next one."""
     known = _power_cache.get(kind)
     if known is None or len(known) < size:
-        known = np.full(max(size, 2 * SLICE_BYTES), base, np.uint64)
+        known = np.full(max(size, SLICE_BYTES + 1), base, np.uint64)
         known[0] = 1
         np.multiply.accumulate(known, out=known)
-        _power_cache[kind] = known
+        if len(known) == SLICE_BYTES + 1:
+            _power_cache[kind] = known
     return known[:size]
 
 

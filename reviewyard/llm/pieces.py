@@ -7,7 +7,6 @@ to that byte (Viterbi). The automaton reads all distinct words of a batch side b
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property, partial
@@ -34,7 +33,6 @@ class Pieces:
     ids: np.ndarray
     scores: np.ndarray
     byte_ids: np.ndarray
-    key: str  # equal for equal models
 
     @cached_property
     def automaton(self) -> Automaton:
@@ -68,11 +66,15 @@ def read_pieces(model: str) -> Pieces:
     if spec.trainer_spec.model_type == model_format.TrainerSpec.BPE:
         ranks = np.arange(len(texts)) + RANK_SHIFT
         values = -np.log(ranks) - np.log(np.sum(1 / ranks))
-    return Pieces(texts, np.array(ids, np.int32), values, byte_ids, hashlib.sha256(data).hexdigest())
+    return Pieces(texts, np.array(ids, np.int32), values, byte_ids)
 
 
 class Automaton:
-    """Dense transitions over bytes; each state knows the longest piece that ends there and the next one."""
+    """A trie over bytes with failure links; each state knows the longest piece that ends there and the next one.
+
+    Only the arcs of the trie are kept, sorted by state and byte: half a megabyte, where a table of
+    all transitions would take a hundred times as much in every Python worker.
+    """
 
     def __init__(self, pieces: Pieces):
         children: list[dict[int, int]] = [{}]
@@ -89,27 +91,40 @@ class Automaton:
             self.piece[state] = number
         size = len(children)
         self.piece = np.array(self.piece, np.int32)
-        self.step = np.zeros((size, 256), np.int32)
-        fail = np.zeros(size, np.int32)
+        self.fail = np.zeros(size, np.int32)
         self.output = np.where(self.piece >= 0, np.arange(size), 0).astype(np.int32)  # 0: no piece ends here
         self.next_output = np.zeros(size, np.int32)
         level = [0]
         while level:
             following = []
             for state in level:
-                if state:
-                    self.step[state] = self.step[fail[state]]
-                    self.next_output[state] = self.output[fail[state]]
-                    if not self.output[state]:
-                        self.output[state] = self.next_output[state]
+                self.next_output[state] = self.output[self.fail[state]]
+                if not self.output[state]:
+                    self.output[state] = self.next_output[state]
                 for byte, child in children[state].items():
-                    fail[child] = self.step[state, byte]
-                    self.step[state, byte] = child
+                    shorter = int(self.fail[state])
+                    while shorter and byte not in children[shorter]:
+                        shorter = int(self.fail[shorter])
+                    self.fail[child] = children[shorter].get(byte, 0) if state else 0
                     following.append(child)
             level = following
-        self.step = self.step.ravel()
+        arcs = sorted((state * 256 + byte, child) for state, x in enumerate(children) for byte, child in x.items())
+        self.arcs, self.targets = np.array(arcs, np.int32).reshape(-1, 2).T.copy()
         self.length = np.array([len(x) for x in pieces.texts], np.int64)
 
+    def step(self, state: np.ndarray, byte: np.ndarray) -> np.ndarray:
+        """The states after reading one byte in each of ``state``."""
+        state = state.copy()
+        open_ = np.arange(len(state))
+        while len(open_):
+            here = state[open_]
+            arc = here * 256 + byte[open_]
+            at = np.minimum(np.searchsorted(self.arcs, arc), len(self.arcs) - 1)
+            found = self.arcs[at] == arc
+            state[open_] = np.where(found, self.targets[at], self.fail[here])
+            open_ = open_[~found & (here > 0)]
+        return state
+
 
 def _segment(pieces: Pieces, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Piece ids of every word and their number, for words that lie one after the other in ``data``."""
@@ -130,7 +145,7 @@ def _segment(pieces: Pieces, data: np.ndarray, offsets: np.ndarray) -> tuple[np.
         here, cell = start[:active] + at, base[:active] + at + 1
         byte = data[here]
         character[:active] = np.where((byte & 0xC0) == 0x80, character[:active], at)
-        state[:active] = table.step[state[:active] * 256 + byte]
+        state[:active] = table.step(state[:active], byte)
         size = at + 1 - character[:active]
         whole = np.zeros(active, dtype=bool)
         output = table.output[state[:active]]
@@ -229,18 +244,7 @@ def decode(pieces: Pieces, ids: np.ndarray, counts: np.ndarray) -> pa.Array:
     return pa.StringArray.from_buffers(len(counts), pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(data))
 
 
-_latest: list[Pieces] = []
-
-
-def _built(pieces: Pieces) -> Pieces:
-    """The worker's own copy of ``pieces``, so that it builds an automaton once and holds no other."""
-    if not _latest or _latest[0].key != pieces.key:
-        _latest[:] = [pieces]
-    return _latest[0]
-
-
 def _encode_batches(batches: Iterator[pa.RecordBatch], pieces: Pieces) -> Iterator[pa.RecordBatch]:
-    pieces = _built(pieces)
     for batch in arrow_text.slices(batches, "text"):
         texts = batch.column("text")
         ids, counts = encode(pieces, texts)
@@ -263,6 +267,8 @@ def encode_documents(docs: DataFrame, model: str) -> DataFrame:
     Returns ``doc_id``, ``n_tokens``, ``token_ids`` and ``restored``: whether decoding the tokens
     gave the text (the empty text for null).
     """
+    pieces = read_pieces(model)
+    pieces.automaton  # built once, here, and sent to the tasks with the pieces
     return docs.select("doc_id", "text").mapInArrow(
-        partial(_encode_batches, pieces=read_pieces(model)),
+        partial(_encode_batches, pieces=pieces),
         f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, n_tokens long, token_ids array<int>, restored boolean")
