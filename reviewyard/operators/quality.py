@@ -127,15 +127,23 @@ def feed_quality_summary(landing: Landing) -> DataFrame:
     )
 
 
-def canonical_json(value: F.Column) -> F.Column:
-    """JSON text equal for equal values: sorted keys, no spacing, numbers without trailing zeros.
+def _number_by_value(number: F.Column) -> F.Column:
+    """Significant digits and a power of ten: ``1500``, ``1.50e3`` and ``1500.0`` all give ``15e2``."""
+    fraction = F.regexp_extract(number, r"\.(\d+)", 1)
+    power = F.coalesce(F.regexp_extract(number, r"[eE]\+?(-?\d+)", 1).try_cast("int"), F.lit(0))
+    digits = F.ltrim(F.concat(F.regexp_extract(number, r"^-?(\d+)", 1), fraction), F.lit("0"))
+    kept = F.rtrim(digits, F.lit("0"))
+    power = power - F.length(fraction) + F.length(digits) - F.length(kept)
+    sign = F.when(number.startswith("-"), "-").otherwise("")
+    return F.when(kept == "", "0").otherwise(F.concat(sign, kept, F.lit("e"), power.cast("string")))
 
-    Each pattern first matches whole strings and puts them back as they are.
-    """
-    text = minified(value)
-    string = r'("(?:[^"\\]++|\\.)*+")'
-    text = F.regexp_replace(text, string + r"|(-?\d+)\.0+(?=[,\]}]|$)", "$1$2")
-    return F.regexp_replace(text, string + r"|(-?\d+\.\d*?[1-9])0+(?=[,\]}]|$)", "$1$2")
+
+def canonical_json(value: F.Column) -> F.Column:
+    """JSON text equal for equal values: sorted keys, no spacing, numbers by value however they are spelled."""
+    token = r'("(?:[^"\\]++|\\.)*+"|-?\d[\d.eE+-]*|[^"\d-]+)'
+    parts = F.transform(F.regexp_extract_all(minified(value), F.lit(token), 1),
+                        lambda x: F.when(x.rlike(r"^-?\d"), _number_by_value(x)).otherwise(x))
+    return F.array_join(parts, "")
 
 
 def duplicate_record_report(raw_by_feed: dict[str, DataFrame]) -> DataFrame:

@@ -2,6 +2,8 @@
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from reviewyard.operators import quality
 from reviewyard.operators.bronze import bronze_rows
 from reviewyard.sources.landing import FEEDS
@@ -39,6 +41,17 @@ def test_duplicate_record_report(spark):
     assert got == {("reviews", "r1"): (3, 2), ("reviews", "r2"): (2, 2)}
 
 
+def test_equal_values_have_one_canonical_text(spark):
+    groups = [["12345678901", "1.2345678901e10", "12345678901.0"], ["0.00001", "1e-5", "1.0E-5"], ["0", "0.0", "0e7"],
+              ["-150", "-1.5e2"], ['"1.50"'], ['"a\\\\\\"1.0"'], ["[1.0, -2, true]", "[1,-2.0,true]"],
+              ['{"b":10,"a":"x 1.0"}', '{"a":"x 1.0", "b":1e1}'], ["1.5"], ["15"]]
+    rows = [(i, text) for i, group in enumerate(groups) for text in group]
+    found = spark.createDataFrame(rows, "number int, text string").groupBy("number").agg(
+        F.collect_set(quality.canonical_json(F.parse_json("text"))).alias("texts")).collect()
+    assert all(len(x.texts) == 1 for x in found)
+    assert len({x.texts[0] for x in found}) == len(groups)
+
+
 def test_unknown_key_report(spark):
     got = {(r.feed, r.key): r.records
            for r in quality.unknown_key_report(_raw(spark, _landing(spark))).collect()}
@@ -75,4 +88,4 @@ def test_canonical_json_leaves_strings_alone(spark):
     rows = [('{"a":"rated ,5.0, ok","b":4.0}',), ('{"b": 4, "a":"rated ,5.0, ok"}',), ('{"a":"rated ,5, ok","b":4.50}',)]
     frame = spark.createDataFrame(rows, "raw string").select(canonical_json(F.parse_json("raw")).alias("text"))
     assert [r.text for r in frame.collect()] == [
-        '{"a":"rated ,5.0, ok","b":4}', '{"a":"rated ,5.0, ok","b":4}', '{"a":"rated ,5, ok","b":4.5}']
+        '{"a":"rated ,5.0, ok","b":4e0}', '{"a":"rated ,5.0, ok","b":4e0}', '{"a":"rated ,5, ok","b":45e-1}']

@@ -92,7 +92,8 @@ def test_user_typing(spark):
     assert u4.fans == 0 and u4.average_stars is None
 
 
-def test_only_one_means_open(spark):
-    lines = [f'{{"business_id":"{i}","is_open":{value}}}' for i, value in enumerate(["1", "1.0", "1.4", "0", "2", "null"])]
+def test_open_flag_is_rounded(spark):
+    values = ["1", "1.0", "1.4", "0.5", "1.5", "0.4", "0", "2", "null"]
+    lines = [f'{{"business_id":"{i}","is_open":{value}}}' for i, value in enumerate(values)]
     rows = _silver(spark, "business", lines, silver_business).orderBy("business_id").collect()
-    assert [r.is_open for r in rows] == [True, True, False, False, False, None]
+    assert [r.is_open for r in rows] == [True, True, True, True, False, False, False, False, None]
