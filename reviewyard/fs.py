@@ -6,6 +6,8 @@ disks, HDFS and other Hadoop-compatible stores.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -52,3 +54,35 @@ def matches(spark: SparkSession, pattern: str) -> bool:
     """Whether any file or folder matches a path pattern."""
     fs, hpath = _fs(spark, pattern)
     return bool(fs.globStatus(hpath))
+
+
+def list_files(spark: SparkSession, path: str) -> list[str]:
+    """Names of the files in ``path``, sorted."""
+    fs, hpath = _fs(spark, path)
+    if not fs.exists(hpath):
+        return []
+    return sorted(status.getPath().getName() for status in fs.listStatus(hpath) if status.isFile())
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The text of a small file, such as a manifest."""
+    fs, hpath = _fs(spark, path)
+    stream = fs.open(hpath)
+    try:
+        return spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small file that appears whole or not at all; an existing one stays and raises an error."""
+    fs, hpath = _fs(spark, path)
+    if fs.exists(hpath):
+        raise FileExistsError(path)
+    staged = f"{path}.{uuid.uuid4().hex}.tmp"
+    stream = fs.create(_fs(spark, staged)[1], False)
+    try:
+        stream.write(bytearray(text.encode()))
+    finally:
+        stream.close()
+    rename(spark, staged, path)

@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -166,6 +167,18 @@ class RawTable:
     def _loads(self) -> list[str]:
         return fs.list_dirs(self.spark, self.path, "load-")
 
+    def loads(self) -> list[str]:
+        """Names of all committed loads; those of an earlier generation never return."""
+        return [f"gen-{self.generation:06d}/{name}" for name in self._loads()]
+
+    def rows_of(self, loads: list[str]) -> DataFrame:
+        """Raw rows of some loads, with lineage columns."""
+        folders = [f"{self.base}/{name}/lines/valid=true" for name in loads]
+        folders = [x for x in folders if fs.exists(self.spark, x)]
+        if not folders:
+            return self.spark.createDataFrame([], RAW_SCHEMA)
+        return self.spark.read.schema(RAW_SCHEMA).parquet(*folders)
+
     @property
     def rows_glob(self) -> str:
         return f"{self.path}/load-*/lines/valid=true"
@@ -219,20 +232,26 @@ class RawTable:
     def load(
         self,
         files: DataFrame,
-        lines: DataFrame,
+        lines: DataFrame | Callable[[DataFrame], DataFrame],
         loaded_at: dt.datetime | None = None,
         history: DataFrame | None = None,
     ) -> DataFrame:
         """Append the valid lines of landings not yet loaded; return their ledger entries.
 
+        ``lines`` holds the lines of all ``files``, or reads those of the
+        landings it is given, each with the columns of its landing.
         ``history`` is an earlier ledger (path, content_key, status); its
-        LOADED entries count as loaded too.
+        LOADED entries count as loaded too. If there is nothing to load,
+        nothing is committed.
         """
         stamp = load_time(loaded_at)
         # One row per landing: small next to the lines, and used by both writes.
         todo = self.pending(files, history).cache()
+        if todo.isEmpty():
+            todo.unpersist()
+            return self.spark.createDataFrame([], LEDGER_SCHEMA)
         stage = f"{self.staging}/{uuid.uuid4().hex}"
-        validated = validated_lines(todo, lines)
+        validated = with_parsed(lines(todo)) if callable(lines) else validated_lines(todo, lines)
         # One pass over the new lines: valid rows and rejects land side by side.
         written = raw_rows(validated, stamp, keep_rejects=True)
         written.write.mode("error").partitionBy("valid").parquet(f"{stage}/lines")

@@ -6,6 +6,8 @@ the shuffles carry one row per group and partition.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -253,3 +255,25 @@ def landing_daily_arrivals(files: DataFrame, per_file: DataFrame) -> DataFrame:
         )
         .withColumn("rejected_lines", F.col("lines") - F.col("valid_lines"))
     )
+
+
+def traced_records(versions: dict[str, tuple[DataFrame, DataFrame]]) -> DataFrame:
+    """Per table and record id, the rows in an earlier and in a later version of the table.
+
+    The id is each table's first column; all rows without one are counted together. ``versions``
+    maps table names to both versions.
+    """
+    parts = [
+        version.select(F.lit(name).alias("table_name"), F.col(version.columns[0]).alias("record_id"),
+                       F.lit(int(i == 0)).alias("early"), F.lit(int(i == 1)).alias("late"))
+        for name, both in versions.items() for i, version in enumerate(both)
+    ]
+    return (reduce(DataFrame.unionByName, parts).groupBy("table_name", "record_id")
+            .agg(F.sum("early").alias("rows_before"), F.sum("late").alias("rows_after")))
+
+
+def changed_files(ledger: DataFrame, listing: DataFrame) -> DataFrame:
+    """Loaded files whose bytes have another MD5 than the ``listing`` says, also those without a valid line."""
+    listed = listing.select("path", F.col("content_key").alias("listed_key"))
+    return ledger.join(listed, "path").where(~F.col("content_key").eqNullSafe(F.col("listed_key"))).select(
+        "feed", "path", "listed_key", F.col("content_key").alias("stored_key"), "lines_loaded", "lines_rejected")

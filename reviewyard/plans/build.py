@@ -9,18 +9,19 @@ layers as tables.
 from __future__ import annotations
 
 import datetime as dt
-import uuid
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewyard import fs
+from reviewyard.functions.json import with_parsed
 from reviewyard.operators import gold, silver
-from reviewyard.operators.bronze import RawTable, bronze_rows, load_time
+from reviewyard.operators.bronze import RawTable, bronze_rows, load_time, raw_rows
 from reviewyard.operators.current_state import current_silver_rows
-from reviewyard.sources.landing import FEEDS, Landing, read_landing
 from reviewyard.session import configure_session
-
+from reviewyard.sources.files import inspect_files, list_files, read_lines
+from reviewyard.sources.landing import FEEDS, Landing, first_landings, read_landing
+from reviewyard.tables import StoredTable
 
 
 class LayerPlans:
@@ -46,7 +47,20 @@ class LayerPlans:
         return {feed: self.raw(feed) for feed in FEEDS}
 
     def silver(self, feed: str, keep_source: bool = False) -> DataFrame:
-        return silver.SILVER_BY_FEED[feed](self.raw(feed), keep_source=keep_source)
+        """Silver rows of all first landings.
+
+        Lines are parsed and typed before they meet the listing. So if the listing is too large to
+        broadcast, the join moves only the columns that a report reads, not the raw text.
+        """
+        unplaced = {name: F.lit(None).cast(kind) for name, kind in
+                    (("path", "string"), ("content_key", "string"), ("last_modified", "timestamp"))}
+        rows = raw_rows(with_parsed(self.landing.feed_lines(feed).withColumns(unplaced)), self.loaded_at)
+        typed = silver.SILVER_BY_FEED[feed](rows, keep_source=True)
+        landings = first_landings(self.landing.feed_files(feed)).select(
+            F.col("file_id").alias("_stg_file_id"), F.col("path").alias("_source_file"),
+            F.col("last_modified").alias("_stg_file_load_ts"))
+        placed = typed.drop("_source_file", "_stg_file_load_ts").join(landings, "_stg_file_id")
+        return placed.select([c for c in typed.columns if keep_source or c not in silver.SOURCE_COLUMNS])
 
     def silver_business(self, keep_source: bool = False) -> DataFrame:
         return self.silver("business", keep_source)
@@ -84,8 +98,17 @@ SILVER_NAMES = {feed: FEEDS[feed][3] for feed in FEEDS}
 RAW_NAMES = {feed: FEEDS[feed][1] for feed in FEEDS}
 
 
+GOLD_SOURCES = {"dim_business": "business", "dim_user": "users", "fact_review": "reviews"}
+# Gold tables whose rows depend on their silver row only, so new rows can be appended.
+GOLD_BY_ROW = {"dim_business": gold.dim_business, "fact_review": gold.fact_review}
+
+
 class Warehouse:
-    """Raw, silver and gold tables stored under one root folder."""
+    """Raw, silver and gold tables stored under one root folder, found by layer and name.
+
+    Builds and refreshes write the same tables. Each silver and gold table knows the loads it was
+    made from, so only new loads are processed, and replacing a raw table resets all that follows it.
+    """
 
     GOLD = ["dim_business", "dim_user", "dim_date", "fact_review"]
 
@@ -97,104 +120,108 @@ class Warehouse:
     def path(self, layer: str, name: str) -> str:
         return f"{self.root}/{layer}/{name}"
 
-    def _versions(self, layer: str, name: str) -> list[str]:
-        base = self.path(layer, name)
-        return [v for v in fs.list_dirs(self.spark, base, "v-")
-                if fs.exists(self.spark, f"{base}/{v}/_SUCCESS")]
+    def state_path(self, name: str, feed: str) -> str:
+        """Where a table that keeps its own state belongs; replacing the feed's raw table starts a new one."""
+        return f"{self.path('gold', name)}/gen-{self.raw[feed].generation:06d}"
 
-    def write_table(self, layer: str, name: str, df: DataFrame) -> None:
-        """Store a new version of a table; the newest complete version is the table.
+    def stored(self, layer: str, name: str) -> StoredTable:
+        return StoredTable(self.spark, self.path(layer, name))
 
-        Earlier versions stay on storage, so a reader never sees a half-written
-        table and nothing is deleted.
-        """
-        version = len(fs.list_dirs(self.spark, self.path(layer, name), "v-")) + 1
-        df.write.mode("error").parquet(f"{self.path(layer, name)}/v-{version:06d}-{uuid.uuid4().hex[:8]}")
+    def write_table(self, layer: str, name: str, df: DataFrame) -> None:
+        """Replace a table; earlier versions stay on storage and nothing is deleted."""
+        self.stored(layer, name).replace(df)
 
-    def table(self, layer: str, name: str) -> DataFrame:
+    def table(self, layer: str, name: str, version: int | None = None) -> DataFrame:
         if layer == "bronze":
             feed = next(f for f, n in RAW_NAMES.items() if n == name)
             return self.raw[feed].table()
-        found = self._versions(layer, name)
-        if not found:
-            raise FileNotFoundError(f"table {layer}.{name} has not been built")
-        return self.spark.read.parquet(f"{self.path(layer, name)}/{found[-1]}")
+        return self.stored(layer, name).read(version)
 
     # Loading -----------------------------------------------------------
     def load_raw(self, landing: Landing, loaded_at: dt.datetime | None = None,
                  history: DataFrame | None = None, feeds=tuple(FEEDS)) -> DataFrame:
         """Append newly landed files of each feed; return this run's ledger entries."""
         stamp = load_time(loaded_at)
-        entries = [
+        return reduce(DataFrame.unionByName, [
             self.raw[feed].load(landing.feed_files(feed), landing.feed_lines(feed), stamp, history)
             for feed in feeds
-        ]
-        out = entries[0]
-        for part in entries[1:]:
-            out = out.unionByName(part)
-        return out
+        ])
 
-    DOWNSTREAM = {"business": ["dim_business"], "users": ["dim_user"], "reviews": ["fact_review"]}
+    def load_files(self, root: str, prefix: str = "", loaded_at: dt.datetime | None = None) -> DataFrame:
+        """Append the lines of all new files under ``root/prefix``; return this run's ledger entries.
 
-    def replace_raw(self, feed: str) -> None:
-        """Empty a raw table and its ledger, and reset the tables and checkpoints built from it.
-
-        Silver and gold tables get an empty new version; streams keep their
-        sinks and checkpoints per raw generation, so they start afresh too.
+        The first folder below ``root`` names the feed. A file whose bytes were loaded from the same
+        path before is left out.
         """
+        stamp = load_time(loaded_at)
+        self.write_table("bronze", "landed_files", inspect_files(root, list_files(self.spark, root, prefix)))
+        files = self.table_of_files()
+        return reduce(DataFrame.unionByName, [
+            self.raw[feed].load(files.where(F.col("feed") == feed), partial(read_lines, root), stamp) for feed in FEEDS])
+
+    def table_of_files(self) -> DataFrame:
+        """The files that :meth:`load_files` found last, with the checksums of their bytes."""
+        return self.stored("bronze", "landed_files").read()
+
+    def replace_raw(self, feed: str) -> None:
+        """Empty a raw table and its ledger, and reset the silver and gold tables built from it."""
         self.raw[feed].replace()
-        self.build_silver(feeds=(feed,))
-        names = [n for n in self.DOWNSTREAM[feed] if self._versions("gold", n)]
-        if names:
-            self.build_gold(names=tuple(names))
+        if self.stored("silver", SILVER_NAMES[feed]).version:
+            self.build_silver((feed,))
+        for name, source in GOLD_SOURCES.items():
+            if source == feed and self.stored("gold", name).version:
+                self.build_gold(self.stored("gold", name).manifest()["facts"].get("as_of"), (name,))
 
     def ledger(self) -> DataFrame:
-        parts = [self.raw[feed].ledger() for feed in FEEDS]
-        return parts[0].unionByName(parts[1]).unionByName(parts[2])
+        return reduce(DataFrame.unionByName, [self.raw[feed].ledger() for feed in FEEDS])
 
     # Building ----------------------------------------------------------
     def build_silver(self, feeds=tuple(FEEDS)) -> None:
-        """Rebuild silver tables from all raw rows."""
+        """Bring silver tables up to date with their raw tables."""
         for feed in feeds:
-            typed = silver.SILVER_BY_FEED[feed](self.raw[feed].rows())
-            self.write_table("silver", SILVER_NAMES[feed], typed)
+            raw = self.raw[feed]
+            self.stored("silver", SILVER_NAMES[feed]).follow(
+                raw.loads(), lambda loads, feed=feed, raw=raw: silver.SILVER_BY_FEED[feed](raw.rows_of(loads)))
 
     def build_gold(self, as_of: dt.date | str | None = None, names=tuple(GOLD)) -> None:
-        """Rebuild gold tables from silver; ``dim_user`` is computed as of ``as_of``."""
-        builders = {
-            "dim_business": lambda: gold.dim_business(self.table("silver", "business")),
-            "dim_user": lambda: gold.dim_user(self.table("silver", "user"), as_of),
-            "dim_date": lambda: gold.dim_date(self.spark, as_of),
-            "fact_review": lambda: gold.fact_review(self.table("silver", "review")),
-        }
+        """Bring gold tables up to date with silver; ``dim_user`` and ``dim_date`` are as of ``as_of``, or today."""
         for name in names:
-            self.write_table("gold", name, builders[name]())
-
-    def build_dim_user(self, as_of: dt.date | str) -> DataFrame:
-        """Replace the whole user dimension with one computed as of ``as_of``.
-
-        The new table is a new version: no row of an earlier as-of date is
-        read, and readers never see a mix of two dates.
+            table = self.stored("gold", name)
+            if name in GOLD_BY_ROW:
+                source = self.stored("silver", SILVER_NAMES[GOLD_SOURCES[name]])
+                table.follow(source.part_names(), lambda parts, name=name, source=source: GOLD_BY_ROW[name](
+                    source.read_parts(parts)))
+            elif name == "dim_user":
+                self.build_dim_user(as_of)
+            elif table.manifest()["facts"].get("as_of") != str(gold.as_of_day(as_of)):
+                table.replace(gold.dim_date(self.spark, as_of), facts={"as_of": str(gold.as_of_day(as_of))})
+
+    def build_dim_user(self, as_of: dt.date | str | None = None) -> DataFrame:
+        """Replace the whole user dimension if its day or its users have changed.
+
+        No row of an earlier day is read, and readers never see a mix of two days.
         """
-        return self.rebuild_dim_user(self.table("silver", "user"), as_of)
-
-    def rebuild_dim_user(self, silver_user: DataFrame, as_of: dt.date | str) -> DataFrame:
-        self.write_table("gold", "dim_user", gold.dim_user(silver_user, as_of))
-        return self.table("gold", "dim_user")
+        table, users = self.stored("gold", "dim_user"), self.stored("silver", "user")
+        day, parts = str(gold.as_of_day(as_of)), users.part_names()
+        found = table.manifest()
+        if found["schema"] is None or found["facts"].get("as_of") != day or set(found["sources"]) != set(parts):
+            table.replace(gold.dim_user(users.read(), day), parts, {"as_of": day})
+        return table.read()
+
+    def refresh(self, as_of: dt.date | str | None = None, feeds=tuple(FEEDS)) -> None:
+        """Process what the raw tables have gained; the calendar is only built if it is missing."""
+        self.build_silver(feeds)
+        self.build_gold(as_of, [name for name, feed in GOLD_SOURCES.items() if feed in feeds])
+        if not self.stored("gold", "dim_date").version:
+            self.build_gold(as_of, ["dim_date"])
 
     def row_counts(self, tables: list[tuple[str, str]]) -> DataFrame:
         """(layer, table_name, row_count) per table, counted by Spark."""
-        parts = [
+        return reduce(DataFrame.unionByName, [
             self.table(layer, name).groupBy().count().select(
-                F.lit(layer).alias("layer"), F.lit(name).alias("table_name"),
-                F.col("count").alias("row_count"),
-            )
+                F.lit(layer).alias("layer"), F.lit(name).alias("table_name"), F.col("count").alias("row_count"))
             for layer, name in tables
-        ]
-        out = parts[0]
-        for part in parts[1:]:
-            out = out.unionByName(part)
-        return out
+        ])
 
     def all_tables(self) -> list[tuple[str, str]]:
         return (
@@ -205,7 +232,7 @@ class Warehouse:
 
     def full_build(self, landing: Landing, as_of: dt.date | str | None = None,
                    loaded_at: dt.datetime | None = None) -> DataFrame:
-        """Load new landings, rebuild silver and gold, and report each table's row count."""
+        """Load new landings, bring silver and gold up to date, and report each table's row count."""
         self.load_raw(landing, loaded_at)
         self.build_silver()
         self.build_gold(as_of)

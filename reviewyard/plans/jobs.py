@@ -9,6 +9,7 @@ fresh folder inside the cluster's shared ``spark.checkpoint.dir``.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,11 +27,11 @@ from reviewyard.operators import silver as silver_ops
 from reviewyard.operators.friends import friend_influence_rank as rank_friends
 from reviewyard.operators.user_history import UserHistory
 from reviewyard.plans import marts, reports
-from reviewyard.plans.build import LayerPlans, Warehouse
+from reviewyard.plans.build import GOLD_SOURCES, LayerPlans, Warehouse
 from reviewyard.plans.build import table_preview as preview
 from reviewyard.session import configure_session, work_root
 from reviewyard.sources.landing import landing_list as list_landings
-from reviewyard.sources.landing import FEEDS, read_history, read_landing
+from reviewyard.sources.landing import FEEDS, Landing, read_history, read_landing
 from reviewyard.sources.chunks import DEFAULT_MAX_RECORDS, write_chunks
 from reviewyard.functions.json import minified
 
@@ -284,6 +285,24 @@ def bronze_load_reviews(spark: SparkSession, folder: str) -> DataFrame:
     return _bronze_load(spark, folder, "reviews")
 
 
+def load_uploaded_files(spark: SparkSession, root: str, listing: DataFrame) -> DataFrame:
+    """Load every file under ``root`` into the raw tables and check its MD5 against a ``listing``.
+
+    ``listing`` has ``path`` (from ``root``) and ``content_key``. Returns all loaded rows with their
+    feed and whether the file's MD5 is the listed one. The warehouse's table ``bronze.changed_files``
+    reports the files for which it isn't.
+    """
+    wh = _warehouse(spark)
+    wh.load_files(root)
+    wh.write_table("bronze", "changed_files", quality.changed_files(wh.ledger(), listing))
+    rows = reduce(DataFrame.unionByName, [
+        wh.raw[feed].table().select(F.lit(feed).alias("feed"), "raw_data", "_stg_file_name", "_stg_file_md5") for feed in FEEDS])
+    listed = listing.select(F.col("path").alias("_stg_file_name"), F.col("content_key").alias("listed_key"))
+    return rows.join(listed, "_stg_file_name", "left").select(
+        "feed", "raw_data", "_stg_file_name", "_stg_file_md5",
+        F.col("_stg_file_md5").eqNullSafe(F.col("listed_key")).alias("content_key_matches"))
+
+
 def bronze_load_resume(spark: SparkSession, folder: str) -> DataFrame:
     """Resume a stopped load: load what ``load_history`` does not record as loaded."""
     wh = _warehouse(spark)
@@ -368,7 +387,7 @@ def _current_state(spark: SparkSession, folder: str, feed: str, id_col: str,
     rows = silver_ops.SILVER_BY_FEED[feed](wh.raw[feed].rows(), keep_source=True)
     for old, new in rename.items():
         rows = rows.withColumnRenamed(old, new)
-    state = CurrentStateTable(spark, wh.path("gold", f"{id_col}_current"), id_col, payload)
+    state = CurrentStateTable(spark, wh.state_path(f"{id_col}_current", feed), id_col, payload)
     merged = state.merge(rows)
     return present(merged, id_col, payload)
 
@@ -431,10 +450,31 @@ def user_history(spark: SparkSession, folder: str) -> DataFrame:
     """Load the users an earlier run had loaded, then the other landings, updating the history after each."""
     wh = _warehouse(spark)
     landing = read_landing(spark, folder)
-    history = UserHistory(spark, wh.path("gold", "user_history"))
+    history = UserHistory(spark, wh.state_path("user_history", "users"))
     files = landing.feed_files("users")
     loaded = _history(spark, folder).where("status = 'LOADED'").select("path", "content_key").distinct()
+    known: list[str] = []
     for arrived in (files.join(loaded, ["path", "content_key"], "left_semi"), files):
         wh.raw["users"].load(arrived, landing.feed_lines("users"))
-        history.update(silver_ops.silver_user(wh.raw["users"].rows(), keep_source=True))
+        loads = wh.raw["users"].loads()
+        history.update(silver_ops.silver_user(wh.raw["users"].rows_of([x for x in loads if x not in known]), keep_source=True))
+        known = loads
     return history.table()
+
+
+def warehouse_refresh_in_place(spark: SparkSession, folder: str, split: str = "2024-10-01") -> DataFrame:
+    """Build the warehouse from the landings before ``split``, refresh it with the others, and trace every record.
+
+    Each run opens the warehouse anew and finds its tables by layer and name.
+    """
+    root = work_root(spark)
+    landing = read_landing(spark, folder)
+    first = Landing(landing.files.where(F.col("last_modified") < F.lit(split).cast("timestamp")), landing.lines)
+    wh = Warehouse(spark, root)
+    wh.full_build(first, AS_OF)
+    before = {name: wh.stored("gold", name).version for name in GOLD_SOURCES}
+    later = Warehouse(spark, root)
+    later.load_raw(landing)
+    later.refresh(AS_OF)
+    return quality.traced_records({
+        name: (later.table("gold", name, before[name]), later.table("gold", name)) for name in GOLD_SOURCES})

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reviewyard.functions.aggregates import mean, percent_2dp, share
+from reviewyard.operators import gold
 from reviewyard.operators.gold import CALENDAR_START, calendar_end
 
 
@@ -484,3 +485,20 @@ def orphan_review_report(fact: DataFrame, silver_business: DataFrame, silver_use
     return missing("business", "business_id", silver_business).unionByName(
         missing("user", "user_id", silver_user)
     )
+
+
+def user_label_changes(silver_user: DataFrame, old_day: dt.date | str, new_day: dt.date | str) -> DataFrame:
+    """Users whose tenure or review frequency has another label on ``new_day`` than on ``old_day``.
+
+    Users without a sign-up date have no such labels and never change.
+    """
+    def labelled(users: DataFrame, day: dt.date | str, name: str) -> DataFrame:
+        out = gold.user_review_frequency(gold.user_tenure(users, day))
+        return out.withColumnsRenamed({x: f"{name}_{x}" for x in ("tenure_bucket", "review_frequency_category")}).drop(
+            "tenure_days", "tenure_years")
+
+    both = labelled(labelled(silver_user.select("user_id", "member_since", "review_count"), old_day, "old"), new_day, "new")
+    same = [F.col(f"old_{x}").eqNullSafe(F.col(f"new_{x}")) for x in ("tenure_bucket", "review_frequency_category")]
+    return both.where(F.col("member_since").isNotNull() & ~(same[0] & same[1])).select(
+        "user_id", "member_since", "old_tenure_bucket", "new_tenure_bucket",
+        "old_review_frequency_category", "new_review_frequency_category")

@@ -1,45 +1,31 @@
-"""Incremental refresh: raw ingest, silver and gold streams, user-dimension recompute.
-
-* Raw ingest reads the landing stream and, per micro-batch, appends the
-  valid lines of landings not yet in the table's ledger (``RawTable.load``:
-  rows and ledger commit together by one rename). A replayed micro-batch
-  finds its files in the ledger and adds nothing, so the load is
-  exactly-once even when Spark retries a batch.
-* Silver and gold tables are stateless file-sink streams: silver reads the
-  committed raw load folders, gold reads silver's sink, each with its own
-  checkpoint. The sink's log makes each micro-batch visible at most once.
-* ``dim_user`` depends on the as-of date, so it is recomputed in full;
-  ``dim_date`` is left alone.
+"""Incremental refresh: a stream loads what lands, and a clock keeps silver and gold up to date.
+
+* Raw ingest reads the landing stream and, per micro-batch, appends the valid lines of landings not
+  yet in the table's ledger (``RawTable.load``: rows and ledger commit together by one rename). A
+  replayed micro-batch finds its files in the ledger and adds nothing, so the load is exactly-once
+  even when Spark retries a batch.
+* Silver and gold are the warehouse's own tables. A refresh appends what new loads contribute; it
+  can be repeated or stopped at any moment (see :mod:`reviewyard.tables`).
+* ``dim_user`` depends on the day, so it is replaced in full when its users or the day change. The
+  clock fires whether or not anything lands, so the day is followed on quiet days too.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import uuid
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from reviewyard import fs
-from reviewyard.operators import gold, silver
-from reviewyard.operators.bronze import RAW_SCHEMA, load_time
-from reviewyard.plans.build import SILVER_NAMES, Warehouse
+from reviewyard.operators.bronze import load_time
+from reviewyard.operators.gold import as_of_day
+from reviewyard.plans.build import GOLD_SOURCES, SILVER_NAMES, Warehouse
 from reviewyard.sources.landing import FEEDS
 from reviewyard.streaming.sources import LineFetcher, landing_stream
 
-GOLD_BY_FEED = {
-    "business": ("dim_business", gold.dim_business),
-    "reviews": ("fact_review", gold.fact_review),
-}
-
-
-def _empty(spark: SparkSession, schema) -> DataFrame:
-    return spark.createDataFrame([], schema)
-
-
-def silver_schema(spark: SparkSession, feed: str):
-    return silver.SILVER_BY_FEED[feed](_empty(spark, RAW_SCHEMA)).schema
-
 
 class RawIngest:
     """The ``foreachBatch`` body that loads a micro-batch of landings into the raw tables."""
@@ -61,8 +47,23 @@ class RawIngest:
                 self.warehouse.raw[feed].load(files, self.fetchers[feed](ids), stamp)
 
 
+def follow_clock(warehouse: Warehouse, every: str, today: Callable[[], dt.date | str] = lambda: as_of_day(None),
+                 feeds=tuple(FEEDS)) -> StreamingQuery:
+    """Refresh silver and gold once per ``every`` (for example "1 hour"), as of the day that ``today`` gives then.
+
+    Spark's rate source always has new rows, so the trigger fires without new landings. A refresh
+    that finds neither new loads nor a new day writes nothing.
+    """
+    def refresh(batch: DataFrame, batch_id: int) -> None:
+        warehouse.refresh(today(), feeds)
+
+    return (warehouse.spark.readStream.format("rate").load().writeStream.foreachBatch(refresh)
+            .option("checkpointLocation", warehouse.path("_checkpoints", f"clock-{uuid.uuid4().hex}"))
+            .trigger(processingTime=every).start())
+
+
 class Refresh:
-    """The streams that keep one warehouse current from a landing listing folder."""
+    """Keeps one warehouse current from a landing listing folder."""
 
     def __init__(self, warehouse: Warehouse, listing_dir: str,
                  fetchers: dict[str, LineFetcher], files_per_trigger: int = 1):
@@ -72,140 +73,35 @@ class Refresh:
         self.fetchers = fetchers
         self.files_per_trigger = files_per_trigger
 
-    def _gen(self, feed: str) -> int:
-        return self.wh.raw[feed].generation
-
     def checkpoint(self, name: str, *feeds: str) -> str:
         """Checkpoints belong to the raw generations of their feeds; replacing any of them resets them."""
-        generations = "-".join(f"g{self._gen(feed):06d}" for feed in feeds)
+        generations = "-".join(f"g{self.wh.raw[feed].generation:06d}" for feed in feeds)
         return self.wh.path("_checkpoints", f"{name}-{generations}")
 
-    def sink(self, layer: str, name: str, feed: str) -> str:
-        return f"{self.wh.path(layer, name)}/stream-g{self._gen(feed):06d}"
-
-    @staticmethod
-    def _trigger(writer, every: str | None):
-        return writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-
-    # Streams -----------------------------------------------------------
     def start_raw(self, feeds=tuple(FEEDS), every: str | None = None,
                   body=None) -> StreamingQuery:
-        """Start raw ingest; ``body`` replaces the batch function (it must call RawIngest)."""
-        fn = body or RawIngest(self.wh, self.fetchers, feeds)
+        """Start raw ingest; ``body`` replaces the batch function (it must call RawIngest).
+
+        Without ``every``, the stream stops once all landings so far are loaded.
+        """
         writer = (
             landing_stream(self.spark, self.listing_dir, self.files_per_trigger)
-            .writeStream.foreachBatch(fn)
+            .writeStream.foreachBatch(body or RawIngest(self.wh, self.fetchers, feeds))
             .option("checkpointLocation", self.checkpoint("raw_" + "_".join(feeds), *feeds))
         )
-        return self._trigger(writer, every).start()
-
-    def start_silver(self, feed: str, every: str | None = None) -> StreamingQuery:
-        name = SILVER_NAMES[feed]
-        raw = (
-            self.spark.readStream.schema(RAW_SCHEMA)
-            .option("maxFileAge", "36500d")
-            .parquet(self.wh.raw[feed].rows_glob)
-        )
-        writer = (
-            silver.SILVER_BY_FEED[feed](raw)
-            .writeStream.format("parquet")
-            .option("checkpointLocation", self.checkpoint(name, feed))
-            .option("path", self.sink("silver", name, feed))
-        )
-        return self._trigger(writer, every).start()
-
-    def start_gold(self, feed: str, every: str | None = None) -> StreamingQuery:
-        name, derive = GOLD_BY_FEED[feed]
-        source = (
-            self.spark.readStream.schema(silver_schema(self.spark, feed))
-            .option("maxFileAge", "36500d")
-            .parquet(self.sink("silver", SILVER_NAMES[feed], feed))
-        )
-        writer = (
-            derive(source)
-            .writeStream.format("parquet")
-            .option("checkpointLocation", self.checkpoint(name, feed))
-            .option("path", self.sink("gold", name, feed))
-        )
-        return self._trigger(writer, every).start()
+        return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
 
-    # Whole refresh -----------------------------------------------------
     def catch_up_raw(self, feeds=tuple(FEEDS)) -> None:
         self.start_raw(feeds).awaitTermination()
 
-    def catch_up_derived(self, feeds=tuple(FEEDS), as_of: dt.date | str | None = None,
-                         recompute_users: bool = True) -> None:
-        """Bring silver, then gold, up to the raw tables; recompute ``dim_user``.
-
-        """
-        for feed in feeds:
-            self._ensure_sink(feed)
-            self.start_silver(feed).awaitTermination()
-            if feed in GOLD_BY_FEED:
-                self.start_gold(feed).awaitTermination()
-        if recompute_users and "users" in feeds:
-            self.wh.rebuild_dim_user(self.table("silver", "user"), as_of)
-
-    def start(self, every: str, as_of: dt.date | str | None = None) -> list[StreamingQuery]:
-        """Run every stream continuously, one trigger per ``every`` (for example "1 hour").
-
-        The user dimension is recomputed in full after each batch of new
-        silver users, since its rows change with the date as well as the data.
-        """
-        queries = [self.start_raw(every=every)]
-        for feed in FEEDS:
-            self._ensure_sink(feed)
-            queries.append(self.start_silver(feed, every))
-        for feed in GOLD_BY_FEED:
-            fs.mkdirs(self.spark, self.sink("silver", SILVER_NAMES[feed], feed))
-            queries.append(self.start_gold(feed, every))
-
-        def recompute(batch: DataFrame, batch_id: int) -> None:
-            self.wh.rebuild_dim_user(self.table("silver", "user"), as_of)
-
-        users = (
-            self.spark.readStream.schema(silver_schema(self.spark, "users"))
-            .option("maxFileAge", "36500d")
-            .parquet(self.sink("silver", SILVER_NAMES["users"], "users"))
-            .writeStream.foreachBatch(recompute)
-            .option("checkpointLocation", self.checkpoint("dim_user", "users"))
-        )
-        queries.append(self._trigger(users, every).start())
-        return queries
-
-    def _ensure_sink(self, feed: str) -> None:
-        fs.mkdirs(self.spark, self.sink("silver", SILVER_NAMES[feed], feed))
+    def start(self, every: str, today: Callable[[], dt.date | str] = lambda: as_of_day(None)) -> list[StreamingQuery]:
+        """Load landings and refresh silver and gold continuously, once per ``every``."""
+        return [self.start_raw(every=every), follow_clock(self.wh, every, today)]
 
     def run(self, feeds=tuple(FEEDS), as_of: dt.date | str | None = None) -> DataFrame:
         """Process everything landed so far and report each maintained table's row count."""
         self.catch_up_raw(feeds)
-        self.catch_up_derived(feeds, as_of)
-        return self.row_counts(feeds)
-
-    def row_counts(self, feeds=tuple(FEEDS)) -> DataFrame:
+        self.wh.refresh(as_of, feeds)
         tables = [("silver", SILVER_NAMES[f]) for f in feeds]
-        tables += [("gold", GOLD_BY_FEED[f][0]) for f in feeds if f in GOLD_BY_FEED]
-        if "users" in feeds:
-            tables.append(("gold", "dim_user"))
-        parts = [
-            self.table(layer, name).groupBy().count().select(
-                F.lit(name).alias("table_name"), F.col("count").alias("row_count"))
-            for layer, name in tables
-        ]
-        out = parts[0]
-        for part in parts[1:]:
-            out = out.unionByName(part)
-        return out
-
-    def table(self, layer: str, name: str) -> DataFrame:
-        """A maintained table; stream sinks are read through their commit log."""
-        if layer == "bronze" or name == "dim_user":
-            return self.wh.table(layer, name)
-        if layer == "silver":
-            feed = next(f for f, n in SILVER_NAMES.items() if n == name)
-            return self.spark.read.schema(silver_schema(self.spark, feed)).parquet(
-                self.sink(layer, name, feed))
-        feed = next(f for f, (n, _) in GOLD_BY_FEED.items() if n == name)
-        schema = GOLD_BY_FEED[feed][1](silver.SILVER_BY_FEED[feed](_empty(self.spark, RAW_SCHEMA))).schema
-        return self.spark.read.schema(schema).parquet(self.sink(layer, name, feed))
-
+        tables += [("gold", name) for name, feed in GOLD_SOURCES.items() if feed in feeds]
+        return self.wh.row_counts(tables).select("table_name", "row_count")

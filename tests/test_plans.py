@@ -37,3 +37,27 @@ def test_reports_prune_columns(spark, data_dir):
 def test_top_k_per_category_limits_before_shuffle(spark, data_dir):
     plan = _plan(jobs.category_top_businesses(spark, f"{data_dir}/sf0.001"))
     assert "WindowGroupLimit" in plan
+
+
+def test_raw_text_is_never_shuffled(spark, data_dir):
+    """Even if no table can be broadcast, only the columns that a report reads move."""
+    p = LayerPlans.from_folder(spark, f"{data_dir}/sf0.001")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        frames = [reports.quarterly_review_trends(p.fact_review(), p.dim_date()), reports.top_rated_businesses(p.dim_business()),
+                  reports.user_engagement_by_tenure(p.dim_user()), reports.elite_user_comparison(p.dim_user()),
+                  reports.weekend_review_patterns(p.fact_review(), p.dim_date()), reports.quarterly_review_volume(p.fact_review())]
+        moved = set()
+        for frame in frames:
+            nodes = [frame._jdf.queryExecution().executedPlan()]
+            while nodes:
+                node = nodes.pop()
+                if "Exchange" in node.nodeName():
+                    moved |= {node.output().apply(i).name() for i in range(node.output().length())}
+                nodes += [node.children().apply(i) for i in range(node.children().length())]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "10485760")
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert "_stg_file_id" in moved
+    assert not moved & {"raw", "_wrapped", "raw_data", "review_text"}
