@@ -5,6 +5,8 @@ Each stage reads the documents that the stage before it kept.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -39,10 +41,11 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 
 def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Take documents as often as the mix of sources asks for; a document taken twice is there twice."""
-    copies = mix_sources(docs).select("doc_id", "copies")
-    taken = docs.join(Workspace(spark).keep(copies.where("copies != 1"), "copies"), "doc_id", "left")
-    repeated = F.explode(F.array_repeat(F.lit(0), F.coalesce("copies", F.lit(1))))
-    return taken.withColumn("turn", repeated).select(docs.columns)
+    work = Workspace(spark)
+    copies = work.keep(mix_sources(docs).select("doc_id", "copies"), "copies")
+    most = copies.agg(F.max("copies")).first()[0] or 0
+    taken = [work.pick(docs, copies.where(F.col("copies") >= turn)) for turn in range(1, most + 1)]
+    return reduce(DataFrame.unionAll, taken, docs.limit(0))
 
 
 def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
