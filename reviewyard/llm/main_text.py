@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
 
 import pandas as pd
@@ -18,7 +19,9 @@ from pyspark.sql import functions as F
 _TAG = re.compile(
     r"<!--.*?(?:-->|\Z)|<[!?][^>]*>?"
     r"|<(?P<close>/?)(?P<name>[A-Za-z][^\s/>]*)(?P<attributes>(?:[^<>\"']++|\"[^\"<]*+\"|'[^'<]*+'|[\"'<])*+)>", re.S)
-_HINTS = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
+# For a tag whose end seems to lie within quotes that never close.
+_PLAIN_TAG = re.compile(r"<(?P<close>/?)(?P<name>[A-Za-z][^\s/>]*)(?P<attributes>[^>]*)>")
+_HINTS = re.compile(r"\b(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 _HIDDEN = re.compile(r"(?:^|\s)hidden(?:\s|=|/|$)|display\s*:\s*none|aria-hidden\s*=\s*[\"']?true", re.I)
 _NAME_PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
@@ -27,8 +30,11 @@ _VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "me
 _RAW = {"script", "style", "textarea", "title", "iframe", "noembed", "noframes", "xmp"}
 _INLINE = {"a", "abbr", "acronym", "b", "bdi", "bdo", "big", "cite", "code", "data", "del", "dfn", "em", "font", "i",
            "ins", "kbd", "label", "mark", "q", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time",
-           "tt", "u", "var"}
-_NO_TEXT = {"button", "select", "noscript", "template", "svg", "math", "object", "audio", "video", "canvas", "head"}
+           "tt", "u", "var",
+           "math", "menclose", "mfrac", "mi", "mn", "mo", "mover", "mpadded", "mroot", "mrow", "ms", "mspace", "msqrt",
+           "mstyle", "msub", "msubsup", "msup", "mtable", "mtd", "mtext", "mtr", "munder", "munderover", "semantics"}
+_NO_TEXT = {"annotation", "annotation-xml", "button", "select", "noscript", "template", "svg", "object", "audio", "video",
+            "canvas", "head"}
 _OUTSIDE = {"nav", "footer", "aside", "form", "dialog", "menu", "fieldset"}
 _ARTICLE = {"article", "main"}
 _HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
@@ -41,6 +47,13 @@ _BESIDE = {"ad", "ads", "advert", "advertisement", "adverts", "alert", "aside",
            "subscribe", "toolbar", "widget"}
 # Of these, what can be longer than the article it belongs to.
 _COMMENTS = {"comment", "comments", "disqus", "replies", "respond"}
+_ADVERTS = {"ad", "ads", "advert", "advertisement", "adverts", "promo", "promoted", "promotion", "sponsor", "sponsored"}
+# Words that only tell what kind of box an element is. Within an article, a name counts if it has no other
+# words than these and those above: "share-buttons", but not "share-of-market".
+_BOXES = {"area", "bar", "block", "body", "bottom", "box", "btn", "button", "buttons", "card", "container", "content",
+          "form", "group", "header", "heading", "icons", "inline", "inner", "item", "items", "label", "left", "link",
+          "links", "list", "module", "outer", "panel", "post", "posts", "right", "row", "section", "site", "slot",
+          "text", "title", "top", "unit", "wrap", "wrapper", "zone"}
 # A class that begins so tells what the element holds or lacks, not what it is.
 _HOLDS = {"has", "no", "with", "without"}
 _SENTENCE = 25  # characters; less is no text of its own
@@ -58,15 +71,22 @@ _LISTS = {"ul", "ol", "dl", "table"}
 _SHOWN, _BESIDE_ARTICLE, _APART, _NEVER = range(4)
 
 
-def _listed(attributes: str) -> set[str]:
+def _listed(name: str, attributes: str, in_article: bool) -> set[str]:
     """The words of ``_BESIDE`` that name an element."""
     found = set()
-    for values in _HINTS.findall(attributes):
+    for kind, *values in _HINTS.findall(attributes):
         for value in "".join(values).split():
             parts = [x.lower() for x in _NAME_PARTS.findall(value)]
-            if parts and parts[0] not in _HOLDS:
-                # Page builders call every part of an article their widget.
-                found |= {x for i, x in enumerate(parts) if x in _BESIDE and (x != "widget" or i == 0)}
+            if not parts or parts[0] in _HOLDS:
+                continue
+            # Page builders call every part of an article their widget.
+            words = {x for i, x in enumerate(parts) if x in _BESIDE and (x != "widget" or i == 0)}
+            if in_article:
+                if not set(parts) <= _BESIDE | _BOXES:
+                    continue
+                if name == "section" and kind == "id":  # made from its title, as a target for links
+                    words &= _COMMENTS | _ADVERTS
+            found |= words
     return found
 
 
@@ -84,9 +104,9 @@ def _kind(name: str, attributes: str, in_article: bool, at_top: bool) -> int:
         return _SHOWN
     if _HIDDEN.search(attributes):
         return _APART
-    if name in _HEADINGS or name == "p" and not at_top:  # they share the fate of what holds them
-        return _SHOWN
-    words = _listed(attributes)
+    words = _listed(name, attributes, in_article)
+    if name in _HEADINGS or name == "p" and not at_top:  # they share the fate of what holds them, but for adverts
+        words = words & _ADVERTS if name == "p" and _listed(name, attributes, True) else set()
     return _APART if words & _COMMENTS else _BESIDE_ARTICLE if words else _SHOWN
 
 
@@ -102,11 +122,23 @@ class _Page:
         self._spared = spared
         self.blocks: list[tuple[int, str, float]] = []  # element, text, share of it in links
         self._open, self._beside, self._article, self._links = [0], [_SHOWN], [False], 0
+        self._count: Counter[str] = Counter()  # open elements by name
         self._text: list[str] = []
         self._linked = 0
-        at = 0
-        while found := _TAG.search(source, at):
-            self._add(source[at:found.start()])
+        at = start = 0
+        tag, last = _TAG, source.rfind(">")
+        while (start := source.find("<", start)) >= 0:
+            if source.startswith(("<!", "<?"), start):
+                found = _TAG.match(source, start)
+            else:
+                found = tag.match(source, start) if start < last else None
+            if not found:
+                if start < last and tag is _TAG and _PLAIN_TAG.match(source, start):
+                    tag = _PLAIN_TAG  # from here on, so that the rest is not read again for every tag
+                else:
+                    start += 1
+                continue
+            self._add(source[at:start])
             at = found.end()
             if name := (found["name"] or "").lower():
                 if found["close"]:
@@ -116,6 +148,7 @@ class _Page:
                     if name in _RAW:
                         end = re.compile(f"</{name}", re.I).search(source, at)
                         at = end.start() if end else len(source)
+            start = at
         self._add(source[at:])
         self._flush()
 
@@ -144,7 +177,7 @@ class _Page:
             elif name == "br":
                 self._add(" ")
             return
-        if name not in _INLINE:
+        if not self._within_line(name):
             self._flush()
             self._close_implied(name)
         number = len(self.names)
@@ -159,10 +192,17 @@ class _Page:
         self._beside.append(max(self._beside[-1], kind))
         self._article.append(in_article or name in _ARTICLE)
         self._links += name == "a"
+        self._count[name] += 1
+
+    def _within_line(self, name: str) -> bool:
+        """Whether an element leaves the text around it in one block."""
+        return name in _INLINE or name in _NO_TEXT or name in _RAW or self._beside[-1] == _NEVER
 
     def _close_implied(self, name: str) -> None:
         """A new block ends an open paragraph, and a list item or cell the one before it."""
         alike = _ALIKE.get(name, set())
+        if not any(self._count[x] for x in ("p", *alike)):
+            return
         for depth in range(len(self._open) - 1, 0, -1):
             open_name = self.names[self._open[depth]]
             if open_name == "p" or open_name in alike:
@@ -172,10 +212,10 @@ class _Page:
                     break
 
     def _end(self, name: str) -> None:
-        for depth in range(len(self._open) - 1, 0, -1):
+        for depth in range(len(self._open) - 1, 0, -1) if self._count[name] else ():
             open_name = self.names[self._open[depth]]
             if open_name == name:
-                if name not in _INLINE:
+                if not self._within_line(name):
                     self._flush()
                 self._pop(depth)
                 return
@@ -185,7 +225,9 @@ class _Page:
             self._flush()
 
     def _pop(self, depth: int) -> None:
-        self._links -= sum(self.names[x] == "a" for x in self._open[depth:])
+        closed = Counter(self.names[x] for x in self._open[depth:])
+        self._links -= closed["a"]
+        self._count -= closed
         del self._open[depth:], self._beside[depth:], self._article[depth:]
 
 

@@ -1,6 +1,7 @@
 """Page text, web archives and nearest neighbours."""
 
 import io
+import time
 import zipfile
 
 import numpy as np
@@ -64,6 +65,28 @@ def test_titles_leads_and_short_sections_beside_the_text_stay():
     assert main_text(page).startswith("Title\nMany words")
 
 
+@pytest.mark.parametrize(("inner", "text"), [
+    ('<p class="ad">Buy now</p><p class="advert">Buy more</p><div class="share-buttons">Share</div>', ""),
+    ('<section id="comments"><p>Nice one!</p></section>', ""),
+    ('<section class="social-science"><p>Kept.</p></section>', "Kept.\n"),
+    ('<div class="share-of-market">Kept.</div>', "Kept.\n"),
+    ('<section id="search"><p>Kept.</p></section><div class="search-results-analysis">Too.</div>', "Kept.\nToo.\n"),
+    ("<p>one <math><mi>x</mi><mo>=</mo><mn>1</mn></math> two <svg><g><title>t</title></g></svg>three "
+     "<button>b</button>four<script>x<y</script> five</p>", "one x=1 two three four five\n"),
+])
+def test_parts_of_an_article(inner, text):
+    """Adverts and comments go, whatever holds them; sections stay whatever their name; inline parts split no block."""
+    line = "A long line of the article, with commas, which goes on for quite a while."
+    assert main_text(f"<body><article><p>{line}</p>{inner}<p>{line}</p></article></body>") == f"{line}\n{text}{line}"
+
+
+@pytest.mark.parametrize("part", ["a <b ", "<b>x", "</i>x", "<p><b>", '<b x=">" ', "<ul><li>", "< ", "<b><div>x</div>"])
+def test_time_grows_with_broken_pages(part):
+    started = time.process_time()
+    main_text(part * (1_000_000 // len(part)))
+    assert time.process_time() - started < 20  # hours, if each tag read the rest of the page
+
+
 def test_deep_and_long_pages():
     assert main_text("<div>" * 5000 + "deep") == "deep"
     assert len(main_text("<article><p>" + "word, " * 100_000)) == 599_999
