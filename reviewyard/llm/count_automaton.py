@@ -83,15 +83,19 @@ class CountAutomaton:
         return state
 
     def to_bytes(self) -> bytes:
+        """The length and bytes per number of every array, then the arrays; small numbers take four bytes."""
         parts = [x for layer in zip(self.labels, self.targets, self.first, strict=True) for x in layer]
-        return np.array([len(parts), *map(len, parts)], np.int64).tobytes() + b"".join(
-            x.astype(np.int64).tobytes() for x in parts)
+        parts = [x.astype(np.int32 if len(x) and -2**31 <= x.min() and x.max() < 2**31 else np.int64) for x in parts]
+        head = np.array([(len(x), x.itemsize) for x in parts], np.int64)
+        return np.int64(len(parts)).tobytes() + head.tobytes() + b"".join(x.tobytes() for x in parts)
 
     @classmethod
     def from_bytes(cls, data: bytes) -> CountAutomaton:
-        values = np.frombuffer(data, np.int64)
-        sizes = values[1:values[0] + 1]
-        parts = np.split(values[values[0] + 1:], np.cumsum(sizes)[:-1])
+        count = int(np.frombuffer(data, np.int64, 1)[0])
+        at, parts = 8 + 16 * count, []
+        for size, width in np.frombuffer(data, np.int64, 2 * count, 8).reshape(-1, 2).tolist():
+            parts.append(np.frombuffer(data, f"i{width}", size, at).astype(np.int64))
+            at += size * width
         return cls(parts[0::3], parts[1::3], parts[2::3])
 
 

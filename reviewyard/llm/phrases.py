@@ -21,8 +21,8 @@ from reviewyard.llm import arrow_text
 from reviewyard.llm.count_automaton import CountAutomaton, summed, union
 from reviewyard.llm.stored import Workspace
 
-RANGE_WORDS = 2_000_000  # words of the corpus per range of prefixes
-TASK_PHRASES = 1_000_000  # sequences that a task gathers before it builds automata
+RANGE_WORDS = 1_000_000  # words of the corpus per range of prefixes
+TASK_PHRASES = 700_000  # sequences that a task gathers before it builds automata
 # Frequent words and pairs pass a bit table. It has 16 bits for each of them up to this size, 16 MB.
 # Beyond it, more rare sequences are counted in vain, with the same result.
 MOST_BITS = 27
