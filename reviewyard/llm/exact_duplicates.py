@@ -55,10 +55,13 @@ def _bucket(buckets: int) -> Column:
     return F.pmod(F.xxhash64("digest"), F.lit(buckets)).cast("int")
 
 
-def take_snapshot(work: Workspace, texts: DataFrame) -> Snapshot:
-    """Freeze distinct texts and build their filters."""
+def take_snapshot(work: Workspace, texts: DataFrame, batch_texts: int = 0) -> Snapshot:
+    """Freeze distinct texts and build their filters.
+
+    There are enough buckets for a batch of ``batch_texts`` too, however small the snapshot is.
+    """
     texts = work.keep(texts, "snapshot")
-    buckets = max(1, -(-texts.count() // BUCKET_TEXTS))
+    buckets = max(1, -(-max(texts.count(), batch_texts) // BUCKET_TEXTS))
     filters = (texts.select("digest", _bucket(buckets).alias("bucket"))
                .groupBy("bucket").applyInArrow(_build, "bucket int, filter binary"))
     return Snapshot(texts, work.keep(filters, "filters"), buckets)
@@ -102,8 +105,8 @@ def exact_duplicates(docs: DataFrame) -> DataFrame:
     def distinct(rows: DataFrame, name: str) -> DataFrame:
         return rows.groupBy("digest").agg(F.min("doc_id").alias(name), F.count("*").alias("copies"))
 
-    snapshot = take_snapshot(work, distinct(digests.where(F.col("doc_id") <= middle), "keep_id"))
     batch = work.keep(distinct(digests.where(F.col("doc_id") > middle), "first_id"), "batch")
+    snapshot = take_snapshot(work, distinct(digests.where(F.col("doc_id") <= middle), "keep_id"), batch.count())
     known = known_texts(work, batch, snapshot, docs)
     placed = batch.join(known.drop("first_id"), "digest", "left").select(
         "digest", F.coalesce("keep_id", "first_id").alias("keep_id"), "copies")
