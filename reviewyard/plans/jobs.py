@@ -25,6 +25,7 @@ from reviewyard.operators.current_state import (
 )
 from reviewyard.operators import silver as silver_ops
 from reviewyard.operators.friends import friend_influence_rank as rank_friends
+from reviewyard.operators.recommendations import recommend_businesses
 from reviewyard.operators.user_history import UserHistory
 from reviewyard.plans import marts, reports
 from reviewyard.plans.build import GOLD_SOURCES, LayerPlans, Warehouse
@@ -436,6 +437,16 @@ def friend_influence_rank(spark: SparkSession, folder: str) -> DataFrame:
     return rank_friends(_plans(spark, folder).raw("users"), work_root(spark))
 
 
+def business_recommendations(spark: SparkSession, folder: str) -> DataFrame:
+    """Ten open businesses for every reviewer; ``gold.recommendation_error`` says how well ratings are predicted."""
+    p, wh = _plans(spark, folder), _warehouse(spark)
+    current = latest_versions(p.silver_business(keep_source=True), "business_id", ["is_open"])
+    best, error = recommend_businesses(p.fact_review(), current.where("is_open"), f"{wh.root}/recommending")
+    wh.write_table("gold", "recommendation_error", error)
+    wh.write_table("gold", "business_recommendations", best)
+    return wh.table("gold", "business_recommendations")
+
+
 def warehouse_table_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Build the warehouse, then profile every column of its silver and gold tables."""
     wh = _warehouse(spark)

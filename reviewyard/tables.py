@@ -19,6 +19,12 @@ from pyspark.sql.types import StructType
 from reviewyard import fs
 
 
+def stored_rows(rows: DataFrame, path: str) -> DataFrame:
+    """Write ``rows`` to a new folder and return them from there, without the work that led to them."""
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 class StoredTable:
     """One table under ``path``; a single writer at a time may change it."""
 
