@@ -18,6 +18,7 @@ from reviewyard.functions.json import with_parsed
 from reviewyard.operators import gold, silver
 from reviewyard.operators.bronze import RawTable, bronze_rows, load_time, raw_rows
 from reviewyard.operators.current_state import current_silver_rows
+from reviewyard.operators.misfits import fitting, set_aside
 from reviewyard.session import configure_session
 from reviewyard.sources.files import inspect_files, list_files, read_lines
 from reviewyard.sources.landing import FEEDS, Landing, first_landings, read_landing
@@ -176,12 +177,27 @@ class Warehouse:
         return reduce(DataFrame.unionByName, [self.raw[feed].ledger() for feed in FEEDS])
 
     # Building ----------------------------------------------------------
-    def build_silver(self, feeds=tuple(FEEDS)) -> None:
-        """Bring silver tables up to date with their raw tables."""
+    def build_silver(self, feeds=tuple(FEEDS), set_misfits_aside: bool = False) -> None:
+        """Bring silver tables up to date with their raw tables.
+
+        A value that does not fit its column fails the build. With ``set_misfits_aside``, records with
+        such values or without an id go to :meth:`misfits` instead.
+        """
         for feed in feeds:
-            raw = self.raw[feed]
-            self.stored("silver", SILVER_NAMES[feed]).follow(
-                raw.loads(), lambda loads, feed=feed, raw=raw: silver.SILVER_BY_FEED[feed](raw.rows_of(loads)))
+            raw, name = self.raw[feed], SILVER_NAMES[feed]
+
+            def typed(loads: list[str], feed=feed, raw=raw) -> DataFrame:
+                rows = raw.rows_of(loads)
+                return silver.SILVER_BY_FEED[feed](fitting(rows, feed) if set_misfits_aside else rows)
+
+            if set_misfits_aside:
+                self.stored("quarantine", name).follow(
+                    raw.loads(), lambda loads, feed=feed, raw=raw: set_aside(raw.rows_of(loads), feed))
+            self.stored("silver", name).follow(raw.loads(), typed)
+
+    def misfits(self) -> DataFrame:
+        """Records of all feeds that :meth:`build_silver` set aside."""
+        return reduce(DataFrame.unionByName, [self.stored("quarantine", name).read() for name in SILVER_NAMES.values()])
 
     def build_gold(self, as_of: dt.date | str | None = None, names=tuple(GOLD)) -> None:
         """Bring gold tables up to date with silver; ``dim_user`` and ``dim_date`` are as of ``as_of``, or today."""

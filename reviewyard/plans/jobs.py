@@ -342,6 +342,14 @@ def silver_review(spark: SparkSession, folder: str) -> DataFrame:
     return _silver(spark, folder, "reviews", "review")
 
 
+def silver_build_with_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """Build all silver tables, setting aside what cannot be typed; list those records."""
+    wh = _warehouse(spark)
+    wh.load_raw(read_landing(spark, folder))
+    wh.build_silver(set_misfits_aside=True)
+    return wh.misfits().select("feed", "file_id", "line_no", "bad_keys")
+
+
 def table_preview(spark: SparkSession, folder: str, n: int = 10) -> DataFrame:
     """Up to ``n`` rows of the freshly built silver review table."""
     return preview(silver_review(spark, folder), n)
