@@ -433,6 +433,12 @@ def business_rating_trend(spark: SparkSession, folder: str) -> DataFrame:
     return marts.business_rating_trend(_plans(spark, folder).fact_review())
 
 
+def category_praise_words(spark: SparkSession, folder: str) -> DataFrame:
+    """What reviewers praise and complain about in each category."""
+    p = _plans(spark, folder)
+    return marts.category_praise_words(p.fact_review(), p.silver_business(keep_source=True))
+
+
 def review_text_language_mix(spark: SparkSession, folder: str) -> DataFrame:
     """Scripts of all review texts, those of new markets included."""
     columns = ["review_date", "review_text"]

@@ -58,6 +58,37 @@ def business_rating_trend(fact: DataFrame) -> DataFrame:
                          mean(ordered.rangeBetween(Window.unboundedPreceding, 0)).alias("rating_to_date"))
 
 
+def category_praise_words(fact: DataFrame, silver_business: DataFrame, most: int = 20) -> DataFrame:
+    """Per primary category, the words that set positive reviews apart from negative ones, and the reverse.
+
+    A word counts once per review. ``score`` is the difference between its shares in positive and
+    negative reviews, in standard errors of that difference. Categories need reviews of both kinds.
+
+    Words are summed per business before they meet its category, so no text is shuffled and a much
+    reviewed business adds one row per word. ``silver_business`` carries its source lines.
+    """
+    both = [F.count_if("is_positive").alias("positive"), F.count_if("is_negative").alias("negative")]
+    sums = [F.sum("positive").alias("positive"), F.sum("negative").alias("negative")]
+    categories = latest_versions(gold.business_category_profile(silver_business), "business_id", ["primary_category"]).select(
+        "business_id", "primary_category").where("primary_category is not null")
+    judged = fact.where("business_id is not null and review_text is not null and (is_positive or is_negative)")
+    totals = (judged.groupBy("business_id").agg(*both).join(categories, "business_id").groupBy("primary_category").agg(*sums)
+              .where("positive > 0 and negative > 0").toDF("primary_category", "all_positive", "all_negative"))
+    words = F.array_distinct(F.transform(F.regexp_extract_all("review_text", F.lit(r"[\p{L}\p{M}]+"), F.lit(0)), F.lower))
+    counts = (judged.select("business_id", "is_positive", "is_negative", F.explode(words).alias("word"))
+              .groupBy("business_id", "word").agg(*both).join(categories, "business_id")
+              .groupBy("primary_category", "word").agg(*sums).join(totals, "primary_category"))
+    p, n, all_p, all_n = (F.col(x).cast("double") for x in ("positive", "negative", "all_positive", "all_negative"))
+    found = (p + n) / (all_p + all_n)
+    score = F.round((p / all_p - n / all_n) / F.sqrt(found * (1 - found) * (1 / all_p + 1 / all_n)), 6)
+    scored = (counts.where("positive + negative < all_positive + all_negative").withColumn("score", score).where("score != 0")
+              .withColumn("side", F.when(F.col("score") > 0, "praise").otherwise("complaint")))
+    order = Window.partitionBy("primary_category", "side").orderBy(F.desc(F.abs("score")), "word")
+    return scored.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= most).select(
+        "primary_category", "side", "rank", "word", "score", F.col("positive").alias("positive_reviews"),
+        F.col("negative").alias("negative_reviews"))
+
+
 def unlanded_reviews(lines: DataFrame) -> DataFrame:
     """Silver reviews of lines (``raw``) that were delivered outside the landing area."""
     parsed = with_parsed(lines.select("raw")).where("is_valid")

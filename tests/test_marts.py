@@ -2,6 +2,9 @@
 
 import datetime as dt
 import json
+import math
+import random
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -103,3 +106,40 @@ def test_typed_reviews_outside_the_landing_area_have_the_silver_columns(spark):
     lines = spark.createDataFrame([(_review(1, "b", "2020-01-01", 1),)], "raw string")
     landed = _plans(spark, ("reviews", "reviews/a", "a", None, [])).raw("reviews")
     assert marts.unlanded_reviews(lines).columns == silver.silver_review(landed).columns
+
+
+def test_praise_words_equal_a_plain_count(spark):
+    draw = random.Random(4)
+    vocabulary = ["Great", "great", "slow", "café", "e\u0301t", "don't", "7up", "straße", "ÉTÉ", "the", "…"]
+    businesses = {"b1": "Bars", "b2": "Bars", "b3": "Food, Bars", "b4": "Spas", "b5": None}
+    reviews = [(b, draw.choice([1, 2, 3, 4, 5, None]), " ".join(["the", *draw.choices(vocabulary, k=draw.randrange(6))]))
+               for b in draw.choices([*businesses, "nobody", None], k=150) if b != "b4"]
+    reviews += [("b4", 5, "only praise"), ("b1", 5, None), ("b1", 1, "")]
+    p = _plans(
+        spark,
+        ("business", "business/a", "a", None, [json.dumps({"business_id": b, "categories": "Old"}) for b in businesses]),
+        ("business", "business/b", "b", None, [json.dumps({"business_id": b, "categories": c}) for b, c in businesses.items()]),
+        ("reviews", "reviews/a", "c", None, [_review(n, b, "2024-06-01", stars, text=text)
+                                             for n, (b, stars, text) in enumerate(reviews)]))
+    found = {(r.primary_category, r.side, r["rank"]): (r.word, r.score, r.positive_reviews, r.negative_reviews)
+             for r in marts.category_praise_words(p.fact_review(), p.silver_business(True), most=3).collect()}
+    total, count = Counter(), Counter()
+    for business, stars, text in reviews:
+        category = (businesses.get(business) or "").split(",")[0]
+        if category and text is not None and stars not in (None, 3):
+            total[category, stars > 3] += 1
+            letters = "".join(x if x.isalpha() or x == "\u0301" else " " for x in text)
+            count.update((category, word, stars > 3) for word in {x.lower() for x in letters.split()})
+    expected = {}
+    for category in ("Bars", "Food"):
+        good, bad, scores = total[category, True], total[category, False], []
+        for word in {w for c, w, _ in count if c == category}:
+            a, b = count[category, word, True], count[category, word, False]
+            q = (a + b) / (good + bad)
+            if q < 1:
+                scores.append((round((a / good - b / bad) / math.sqrt(q * (1 - q) * (1 / good + 1 / bad)), 6), word, a, b))
+        for side, sign in (("praise", 1), ("complaint", -1)):
+            best = sorted((x for x in scores if x[0] * sign > 0), key=lambda x: (-abs(x[0]), x[1]))[:3]
+            expected |= {(category, side, rank): (word, pytest.approx(score, abs=2e-6), a, b)
+                         for rank, (score, word, a, b) in enumerate(best, start=1)}
+    assert len(expected) > 8 and found == expected
