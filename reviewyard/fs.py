@@ -64,6 +64,12 @@ def list_files(spark: SparkSession, path: str) -> list[str]:
     return sorted(status.getPath().getName() for status in fs.listStatus(hpath) if status.isFile())
 
 
+def count_entries(spark: SparkSession, path: str) -> int:
+    """How many files and folders ``path`` holds; 0 if it does not exist."""
+    fs, hpath = _fs(spark, path)
+    return len(fs.listStatus(hpath)) if fs.exists(hpath) else 0
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The text of a small file, such as a manifest."""
     fs, hpath = _fs(spark, path)

@@ -12,7 +12,7 @@ from reviewyard import fs
 from reviewyard.functions.json import with_parsed
 from reviewyard.operators.bronze import line_counts
 from reviewyard.operators.quality import landing_daily_arrivals
-from reviewyard.streaming.sources import LineFetcher
+from reviewyard.streaming.sources import LineFetcher, adaptive
 
 
 def quarterly_trends_stream(fact_stream: DataFrame, dim_date: DataFrame, out_dir: str,
@@ -98,7 +98,7 @@ class DailyArrivals:
         if fs.exists(self.spark, target):
             return  # a replayed batch whose merge was already committed
         earlier = [n for n in self._committed() if n < name]
-        listed = batch.select("feed", "file_id").collect()
+        listed = adaptive(batch).select("feed", "file_id").collect()
         parts = []
         for feed, fetch in self.fetchers.items():
             ids = sorted({row.file_id for row in listed if row.feed == feed})
