@@ -26,6 +26,7 @@ from pyspark.sql import types as T
 from reviewyard import fs
 from reviewyard.functions.json import with_parsed
 from reviewyard.sources.landing import first_landings
+from reviewyard.tables import stored_rows
 
 RAW_COLUMNS = ["raw_data", "_stg_file_name", "_stg_file_load_ts", "_stg_file_md5", "_copy_data_ts"]
 LINEAGE_COLUMNS = ["_stg_file_id", "_stg_line_no"]
@@ -245,12 +246,12 @@ class RawTable:
         nothing is committed.
         """
         stamp = load_time(loaded_at)
-        # One row per landing: small next to the lines, and used by both writes.
-        todo = self.pending(files, history).cache()
+        stage = f"{self.staging}/{uuid.uuid4().hex}"
+        # One row per landing, used by both writes. A cached table would keep every partition of the
+        # shuffle behind it, so a few landings would take as many tasks as a long listing.
+        todo = stored_rows(self.pending(files, history), f"{stage}-pending")
         if todo.isEmpty():
-            todo.unpersist()
             return self.spark.createDataFrame([], LEDGER_SCHEMA)
-        stage = f"{self.staging}/{uuid.uuid4().hex}"
         validated = with_parsed(lines(todo)) if callable(lines) else validated_lines(todo, lines)
         # One pass over the new lines: valid rows and rejects land side by side.
         written = raw_rows(validated, stamp, keep_rejects=True)
@@ -267,7 +268,6 @@ class RawTable:
         entries.select(*LEDGER_SCHEMA.fieldNames()).write.mode("error").parquet(f"{stage}/files")
         target = f"{self.path}/load-{len(self._loads()) + 1:06d}-{uuid.uuid4().hex[:8]}"
         fs.rename(self.spark, stage, target)
-        todo.unpersist()
         return self.spark.read.schema(LEDGER_SCHEMA).parquet(f"{target}/files")
 
     def replace(self) -> None:

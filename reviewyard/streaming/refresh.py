@@ -24,7 +24,7 @@ from reviewyard.operators.bronze import load_time
 from reviewyard.operators.gold import as_of_day
 from reviewyard.plans.build import GOLD_SOURCES, SILVER_NAMES, Warehouse
 from reviewyard.sources.landing import FEEDS
-from reviewyard.streaming.sources import LineFetcher, landing_stream
+from reviewyard.streaming.sources import LineFetcher, adaptive, landing_stream
 
 
 class RawIngest:
@@ -38,8 +38,8 @@ class RawIngest:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         stamp = load_time()
-        # A micro-batch lists a bounded number of landings (maxFilesPerTrigger).
-        listed = batch.select("feed", "file_id").collect()
+        # Only the ids of a micro-batch's landings pass through the driver.
+        listed = adaptive(batch).select("feed", "file_id").collect()
         for feed in self.feeds:
             ids = sorted({row.file_id for row in listed if row.feed == feed})
             if ids:
