@@ -39,6 +39,15 @@ def test_top_k_per_category_limits_before_shuffle(spark, data_dir):
     assert "WindowGroupLimit" in plan
 
 
+def test_praise_words_are_counted_per_category(spark, data_dir):
+    """Counts per business would fill the memory of tasks, as nearly every word of a text is new to its business."""
+    frame = jobs.category_praise_words(spark, f"{data_dir}/sf0.001")
+    plan = frame._jdf.queryExecution().optimizedPlan().toString()
+    keys = [line.split("Aggregate [")[1].split("]")[0] for line in plan.splitlines() if "Aggregate [" in line]
+    words = [x for x in keys if "word#" in x]
+    assert words and all("primary_category#" in x and "business_id#" not in x for x in words)
+
+
 def test_raw_text_is_never_shuffled(spark, data_dir):
     """Even if no table can be broadcast, only the columns that a report reads move."""
     p = LayerPlans.from_folder(spark, f"{data_dir}/sf0.001")
