@@ -115,14 +115,19 @@ def _length(factors: str) -> Column:
 
 
 def _better(batches: Iterator[pd.DataFrame], offsets: np.ndarray, factors: np.ndarray, start: int,
-            wanted: int, reach: float) -> Iterator[pd.DataFrame]:
-    """Each user's best places so far, after looking at the businesses from ``start`` on."""
+            wanted: int, lengths: list[float], reach: list[float] | None) -> Iterator[pd.DataFrame]:
+    """Each user's best places so far, after looking at the businesses from ``start`` on.
+
+    ``reach`` is the most that a later business could score with a user whose factors have each of
+    ``lengths``. As the maximum of straight lines, it lies below the chords between them.
+    """
     step = max(1, CELLS // max(1, len(offsets)))
     places = np.arange(start, start + len(offsets))
     for batch in batches:
         for first in range(0, len(batch), step):
             users = batch.iloc[first:first + step].copy()
-            scores = np.stack(users["user_factors"]).astype(np.float64) @ factors.T + offsets
+            tastes = np.stack(users["user_factors"]).astype(np.float64)
+            scores = tastes @ factors.T + offsets
             found_places, found_scores = [], []
             for row, rated, known, known_scores in zip(scores, users["rated"], users["places"], users["scores"], strict=True):
                 if rated is not None:
@@ -134,7 +139,11 @@ def _better(batches: Iterator[pd.DataFrame], offsets: np.ndarray, factors: np.nd
                 found_places.append(at[order].astype(np.int32))
                 found_scores.append(every[order])
             users["places"], users["scores"] = found_places, found_scores
-            users["open"] = [len(x) < wanted or x[-1] < reach for x in found_scores] if reach > -np.inf else False
+            if reach is None:
+                users["open"] = False
+            else:
+                most = np.interp(np.linalg.norm(tastes, axis=1), lengths, reach)
+                users["open"] = [len(x) < wanted or x[-1] < y for x, y in zip(found_scores, most, strict=True)]
             yield users[["user", "user_factors", "places", "scores", "open"]]
 
 
@@ -142,42 +151,49 @@ def best_unrated(users: DataFrame, businesses: DataFrame, ratings: DataFrame, pa
                  block: int = FIRST_BLOCK) -> DataFrame:
     """Each user's ``wanted`` unrated businesses with the highest offset plus factor product, exactly.
 
-    Businesses are ordered by the most that any user's product could reach. All users meet the first
-    block of them; those whose last place a later business could still take meet the next, larger one,
-    and so on. A block is broadcast, and its size is fixed. So is the part of a user's ratings that
-    a task holds: those within the block.
+    Businesses are ordered by the most that they could score with a user whose factors are of median
+    length. All users meet the first block of them; those whose last place a later business could still
+    take, given the length of their own factors, meet the next, larger one, and so on. A block is
+    broadcast, and its size is fixed. So is the part of a user's ratings that a task holds: those within
+    the block.
 
     Returns ``user``, ``business`` and ``score``.
     """
-    longest = users.agg(F.max(_length("user_factors"))).first()[0] or 0.0
-    reach = F.col("business_offset") + longest * _length("business_factors")
-    ordered = stored_rows(numbered(businesses.withColumn("reach", reach).orderBy(F.desc("reach")), "place", f"{path}/sorted"),
-                          f"{path}/ordered")
+    length = _length("user_factors")
+    spread, longest = users.agg(F.percentile_approx(length, [0.5, 0.1, 0.25, 0.75, 0.9, 0.99]), F.max(length)).first()
+    median, *others = spread or [0.0]
+    lengths = sorted({0.0, median, *others, longest or 0.0})
+
+    def reach(user_length: float) -> Column:
+        return F.col("business_offset") + user_length * F.col("length")
+
+    sized = businesses.withColumn("length", _length("business_factors")).orderBy(F.desc(reach(median)))
+    ordered = stored_rows(numbered(sized, "place", f"{path}/sorted"), f"{path}/ordered")
     rated = stored_rows(ratings.join(ordered.select("business", "place"), "business").select("user", "place"), f"{path}/rated")
     none = F.array()
     waiting = users.select("user", "user_factors", none.cast("array<int>").alias("places"), none.cast("array<double>").alias("scores"))
     results, start, turn = [], 0, 0
     while True:
-        rows = ordered.where(F.col("place").between(start, start + block)).orderBy("place").select(
-            "business_offset", "business_factors", "reach").collect()
-        here, after = rows[:block], rows[block:]
+        here = ordered.where(F.col("place").between(start, start + block - 1)).orderBy("place").select(
+            "business_offset", "business_factors").collect()
         if not here:
             break
+        later = list(ordered.where(F.col("place") >= start + block).agg(*[F.max(reach(x)) for x in lengths]).first())
+        left = None if later[0] is None else later
         seen = rated.where(F.col("place").between(start, start + block - 1)).groupBy("user").agg(
             F.collect_list("place").alias("rated"))
         offsets = np.array([x.business_offset for x in here])
         factors = np.array([x.business_factors for x in here], np.float64)
-        left = after[0].reach if after else -np.inf
 
         def look(batches, offsets=offsets, factors=factors, start=start, left=left):
-            return _better(batches, offsets, factors, start, wanted, left)
+            return _better(batches, offsets, factors, start, wanted, lengths, left)
 
         met = stored_rows(waiting.join(seen, "user", "left").mapInPandas(
             look, "user int, user_factors array<float>, places array<int>, scores array<double>, open boolean"), f"{path}/met-{turn}")
         results.append(met.where("not open"))
         waiting = met.where("open").drop("open")
         start, turn, block = start + block, turn + 1, min(block * 4, max(block, LARGEST_BLOCK))
-        if not after or waiting.isEmpty():
+        if left is None or waiting.isEmpty():
             break
     if not results:
         return ratings.select("user", "business", F.lit(0.0).alias("score")).limit(0)

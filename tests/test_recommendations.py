@@ -28,6 +28,16 @@ def test_best_unrated_equals_scoring_every_pair(spark, scratch, block):
         assert best.get(user, {}) == pytest.approx({b: scores[user, b] for b in left})
 
 
+def test_a_user_of_strong_taste_keeps_no_others_waiting(spark, scratch):
+    """Only users whose best five a later business could enter meet more than the first block."""
+    users = [(u, [0.01, 0.0]) for u in range(29)] + [(29, [0.0, 10.0])]
+    businesses = [(b, 4 - b / 10, [1.0, 0.0] if b % 2 else [0.0, 1.0 if b < 10 else 1.05]) for b in range(40)]
+    best_unrated(spark.createDataFrame(users, "user int, user_factors array<float>"),
+                 spark.createDataFrame(businesses, "business int, business_offset double, business_factors array<float>"),
+                 spark.createDataFrame([], "user int, business int"), f"{scratch}/strong", wanted=5, block=10)
+    assert [x.user for x in spark.read.parquet(f"{scratch}/strong/met-1").collect()] == [29]
+
+
 def test_users_get_what_others_of_their_taste_like(spark, scratch):
     rows = []
     for user in range(40):
