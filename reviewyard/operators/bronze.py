@@ -26,7 +26,7 @@ from pyspark.sql import types as T
 from reviewyard import fs
 from reviewyard.functions.json import with_parsed
 from reviewyard.sources.landing import first_landings
-from reviewyard.tables import stored_rows
+from reviewyard.tables import no_rows, stored_rows
 
 RAW_COLUMNS = ["raw_data", "_stg_file_name", "_stg_file_load_ts", "_stg_file_md5", "_copy_data_ts"]
 LINEAGE_COLUMNS = ["_stg_file_id", "_stg_line_no"]
@@ -177,7 +177,7 @@ class RawTable:
         folders = [f"{self.base}/{name}/lines/valid=true" for name in loads]
         folders = [x for x in folders if fs.exists(self.spark, x)]
         if not folders:
-            return self.spark.createDataFrame([], RAW_SCHEMA)
+            return no_rows(self.spark, RAW_SCHEMA)
         return self.spark.read.schema(RAW_SCHEMA).parquet(*folders)
 
     @property
@@ -186,7 +186,7 @@ class RawTable:
 
     def _read(self, schema: T.StructType, glob: str) -> DataFrame:
         if not fs.matches(self.spark, glob):
-            return self.spark.createDataFrame([], schema)
+            return no_rows(self.spark, schema)
         return self.spark.read.schema(schema).parquet(glob)
 
     def rows(self) -> DataFrame:
@@ -251,7 +251,7 @@ class RawTable:
         # shuffle behind it, so a few landings would take as many tasks as a long listing.
         todo = stored_rows(self.pending(files, history), f"{stage}-pending")
         if todo.isEmpty():
-            return self.spark.createDataFrame([], LEDGER_SCHEMA)
+            return no_rows(self.spark, LEDGER_SCHEMA)
         validated = with_parsed(lines(todo)) if callable(lines) else validated_lines(todo, lines)
         # One pass over the new lines: valid rows and rejects land side by side.
         written = raw_rows(validated, stamp, keep_rejects=True)

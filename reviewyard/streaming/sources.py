@@ -23,7 +23,7 @@ LANDING_SCHEMA = T.StructType(
 )
 
 # A stream that starts on a long listing catches up in about this many micro-batches.
-CATCH_UP_BATCHES = 12
+CATCH_UP_BATCHES = 6
 
 # A function from the file ids of a micro-batch to the lines of those files.
 LineFetcher = Callable[[list[int]], DataFrame]

@@ -14,6 +14,7 @@ import uuid
 from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from reviewyard import fs
@@ -25,6 +26,11 @@ def stored_rows(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """An empty table. Spark leaves it out of plans, while one made from a Python list would start Python workers."""
+    return spark.range(1).where(F.lit(False)).select(*[F.lit(None).cast(x.dataType).alias(x.name) for x in schema])
+
+
 class StoredTable:
     """One table under ``path``; a single writer at a time may change it."""
 
@@ -56,7 +62,7 @@ class StoredTable:
 
     def _read(self, schema: dict, folders: list[str]) -> DataFrame:
         schema = StructType.fromJson(schema)
-        return self.spark.read.schema(schema).parquet(*folders) if folders else self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(*folders) if folders else no_rows(self.spark, schema)
 
     def part_names(self) -> list[str]:
         """The parts of the newest version, as inputs of another table's :meth:`follow`."""

@@ -4,7 +4,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from reviewyard.operators.bronze import RAW_COLUMNS, RawTable
+from reviewyard.operators.bronze import LEDGER_SCHEMA, RAW_COLUMNS, RawTable
 from reviewyard.operators.quality import load_error_report, pending_files
 from reviewyard.plans.build import Warehouse
 
@@ -102,3 +102,15 @@ def test_own_ledger_counts_as_history(spark, scratch):
     second.load(files, lines, history=first.ledger())
     assert second.table().count() == 0
     assert pending_files(landing.files, first.ledger()).count() == 0
+
+
+def test_an_empty_ledger_takes_no_tasks(spark, scratch):
+    """Spark leaves an empty table out of its plans, so a first load starts no Python workers for it."""
+    ledger = RawTable(spark, scratch, "reviews_raw").ledger()
+    assert ledger.schema == LEDGER_SCHEMA
+    spark.sparkContext.setJobGroup("empty ledger", "")
+    try:
+        assert ledger.collect() == []
+        assert not spark.sparkContext.statusTracker().getJobIdsForGroup("empty ledger")
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
