silver_build_with_quarantine: test each record's keys once per pass

Symptom: Setting misfits aside took more CPU time than typing the records; each value was looked up many times over.
Evidence: Every test of a key read its value and kind anew, filters repeated all tests, and array_compact had them interpreted.
Fix: Values of the usual kind need one test, the keys are found in one projection, and array_remove is compiled by Spark.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 938 -> 625 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 4.71 -> 4.71 GB, longest task 24 -> 13 s, peak JVM execution memory of a task 344 -> 344 MB; at 6 GB of input CPU 3717 -> 2735 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 28.37 -> 28.37 GB, longest task 27 -> 18 s, peak JVM execution memory of a task 388 -> 388 MB; with hot keys, at 1 GB of input CPU 857 -> 654 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 4.71 -> 4.71 GB, longest task 23 -> 14 s, peak JVM execution memory of a task 344 -> 344 MB.

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reviewyard.functions.variant import is_object, vsub
+from reviewyard.functions.variant import vsub
 from reviewyard.operators.silver import COMPLIMENTS, R
 
 # What each key that a silver table reads may hold. Keys left out, such as attributes and hours, take any value.
@@ -52,15 +52,21 @@ def _fits(value: Column, expected: str) -> Column:
 def bad_keys(feed: str) -> Column:
     """The keys, in ascending order, for which a raw record of ``feed`` cannot be typed.
 
-    A missing or null id is one; other keys may be missing or null. Of a value that is no object, it is the id.
+    A missing or null id is one; other keys may be missing or null. A value that is no object has no
+    keys, so it is the id.
     """
     def bad(key: str, expected: str) -> Column:
         value = vsub(R, key)
-        empty = value.isNull() | F.is_variant_null(value)
-        return F.when(empty, F.lit(key == IDS[feed])).otherwise(~F.coalesce(_fits(value, expected), F.lit(False)))
+        kind = F.schema_of_variant(value)
+        # Most values have the kind that fits as it is, and need no other test.
+        usual = kind == {TEXT: "STRING", WHOLE: "BIGINT"}.get(expected, expected.upper())
+        return (F.when(F.lit(expected != DATE) & usual, F.lit(False))
+                .when(value.isNull() | F.is_variant_null(value), F.lit(key == IDS[feed]))
+                .otherwise(~F.coalesce(_fits(value, expected), F.lit(False))))
 
-    found = [F.when(bad(key, expected), F.lit(key)) for key, expected in sorted(EXPECTED[feed].items())]
-    return F.when(is_object(R), F.array_compact(F.array(*found))).otherwise(F.array(F.lit(IDS[feed])))
+    # Unlike array_compact, array_remove is compiled by Spark, and so are all tests in it.
+    found = [F.when(bad(key, expected), F.lit(key)).otherwise("") for key, expected in sorted(EXPECTED[feed].items())]
+    return F.array_remove(F.array(*found), "")
 
 
 def fitting(raw: DataFrame, feed: str) -> DataFrame:
@@ -69,12 +75,17 @@ def fitting(raw: DataFrame, feed: str) -> DataFrame:
     Spark moves strict casts of a stored record into the scan, before any filter. A one-row generator
     gives the record anew, so only records that fit are cast.
     """
-    record = F.when(F.size(bad_keys(feed)) == 0, F.col(R))
+    record = F.when(F.size("bad_keys") == 0, F.col(R))
     others = [c for c in raw.columns if c != R]
-    return raw.select(*others, F.explode(F.array(record)).alias(R)).where(F.col(R).isNotNull())
+    return (raw.withColumn("bad_keys", bad_keys(feed))
+            .select(*others, F.explode(F.array(record)).alias(R)).where(F.col(R).isNotNull()))
 
 
 def set_aside(raw: DataFrame, feed: str) -> DataFrame:
-    """The other raw rows, with the place of their line, the keys to blame and the record itself."""
-    return raw.select(F.lit(feed).alias("feed"), F.col("_stg_file_id").alias("file_id"),
-                      F.col("_stg_line_no").alias("line_no"), bad_keys(feed).alias("bad_keys"), R).where(F.size("bad_keys") > 0)
+    """The other raw rows, with the place of their line, the keys to blame and the record itself.
+
+    The keys come from a one-row generator, as a filter on them would otherwise repeat all tests.
+    """
+    return (raw.withColumn("bad_keys", bad_keys(feed))
+            .select(F.lit(feed).alias("feed"), F.col("_stg_file_id").alias("file_id"), F.col("_stg_line_no").alias("line_no"),
+                    F.explode(F.array("bad_keys")).alias("bad_keys"), R).where(F.size("bad_keys") > 0))

@@ -5,6 +5,7 @@ import json
 import pytest
 
 from conftest import make_landing
+from reviewyard.operators.misfits import fitting, set_aside
 from reviewyard.plans.build import Warehouse
 
 GOOD = [
@@ -56,3 +57,11 @@ def test_repeating_the_build_changes_nothing(built):
     before = built.misfits().count()
     built.build_silver(set_misfits_aside=True)
     assert built.misfits().count() == before and built.table("silver", "review").count() == 2
+
+
+def test_keys_are_tested_once_for_each_record(built):
+    raw = built.raw["reviews"].rows()
+    for rows in (fitting(raw, "reviews"), set_aside(raw, "reviews")):
+        plan = rows._jdf.queryExecution().optimizedPlan().toString().splitlines()
+        testing = [line for line in plan if "SchemaOfVariant" in line]
+        assert len(testing) == 1 and "Project" in testing[0]
