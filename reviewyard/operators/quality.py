@@ -257,16 +257,16 @@ def landing_daily_arrivals(files: DataFrame, per_file: DataFrame) -> DataFrame:
     )
 
 
-def traced_records(versions: dict[str, tuple[DataFrame, DataFrame]]) -> DataFrame:
+def traced_records(versions: dict[str, list[tuple[DataFrame, bool, bool]]]) -> DataFrame:
     """Per table and record id, the rows in an earlier and in a later version of the table.
 
     The id is each table's first column; all rows without one are counted together. ``versions``
-    maps table names to both versions.
+    maps table names to their rows, each with whether the earlier and the later version hold them.
     """
     parts = [
-        version.select(F.lit(name).alias("table_name"), F.col(version.columns[0]).alias("record_id"),
-                       F.lit(int(i == 0)).alias("early"), F.lit(int(i == 1)).alias("late"))
-        for name, both in versions.items() for i, version in enumerate(both)
+        rows.select(F.lit(name).alias("table_name"), F.col(rows.columns[0]).alias("record_id"),
+                    F.lit(int(early)).alias("early"), F.lit(int(late)).alias("late"))
+        for name, found in versions.items() for rows, early, late in found
     ]
     return (reduce(DataFrame.unionByName, parts).groupBy("table_name", "record_id")
             .agg(F.sum("early").alias("rows_before"), F.sum("late").alias("rows_after")))

@@ -501,5 +501,4 @@ def warehouse_refresh_in_place(spark: SparkSession, folder: str, split: str = "2
     later = Warehouse(spark, root)
     later.load_raw(landing)
     later.refresh(AS_OF)
-    return quality.traced_records({
-        name: (later.table("gold", name, before[name]), later.table("gold", name)) for name in GOLD_SOURCES})
+    return quality.traced_records({name: later.stored("gold", name).versions(before[name]) for name in GOLD_SOURCES})

@@ -73,6 +73,17 @@ class StoredTable:
         """The rows of some parts of this table."""
         return self._read(self.manifest()["schema"], [f"{self.path}/rows-{x}" for x in names])
 
+    def versions(self, earlier: int) -> list[tuple[DataFrame, bool, bool]]:
+        """The rows of an ``earlier`` and of the newest version, and whether each of the two holds them.
+
+        Parts that both versions have are there once, so comparing versions reads no row twice.
+        """
+        old, new = self.manifest(earlier), self.manifest()
+        before, after = [{f"{self._rows(x)}/{part}" for part in x["parts"]} for x in (old, new)]
+        return [(self._read(old["schema"], sorted(before - after)), True, False),
+                (self._read(new["schema"], sorted(before & after)), True, True),
+                (self._read(new["schema"], sorted(after - before)), False, True)]
+
     def stream(self) -> DataFrame:
         """The rows as a stream that goes on with every append; a replaced table needs a new stream."""
         manifest = self.manifest()

@@ -5,6 +5,7 @@ import datetime as dt
 import pytest
 
 from reviewyard import fs
+from reviewyard.operators.quality import traced_records
 from reviewyard.plans import jobs, reports
 from reviewyard.plans.build import Warehouse
 from reviewyard.tables import StoredTable
@@ -55,6 +56,27 @@ def test_a_stopped_commit_is_taken_up(spark, scratch, monkeypatch):
     assert sorted(r.n for r in spark.table("held").collect()) == [1, 2]
 
 
+def test_versions_are_compared_without_reading_rows_twice(spark, scratch):
+    table = StoredTable(spark, f"{scratch}/t")
+
+    def compared():
+        return [(sorted(r.n for r in rows.collect()), early, late) for rows, early, late in table.versions(1)]
+
+    table.follow(["1", "1"], lambda names: _numbers(spark, names))
+    table.follow(["1", "2"], lambda names: _numbers(spark, names))
+    assert compared() == [([], True, False), ([1, 1], True, True), ([2], False, True)]
+    table.replace(_numbers(spark, ["1"]))
+    assert compared() == [([1, 1], True, False), ([], True, True), ([1], False, True)]
+
+
+def test_records_without_an_id_are_traced_together(spark):
+    def ids(*found):
+        return spark.createDataFrame([(x,) for x in found], "id string")
+
+    rows = traced_records({"t": [(ids("a", None), True, False), (ids("b", "b", None), True, True), (ids("a", "c"), False, True)]})
+    assert {tuple(r) for r in rows.collect()} == {("t", "a", 1, 1), ("t", None, 2, 1), ("t", "b", 2, 2), ("t", "c", 0, 1)}
+
+
 def _landing(spark, more=()):
     return make_landing(spark, [
         ("business", "business/a", "a", None, ['{"business_id":"b1"}']),
